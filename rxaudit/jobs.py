@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.config import DEFAULT_AS_OF
-from rxaudit.plans import reports
+from rxaudit.plans import booking_state, history, identity, quality, reports, risk
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
+from rxaudit.sources.storage import output_path, read_table_as, write_table
 from rxaudit.sources.tables import Feeds
 
+BACKFILL_DDL = "as_of date, unit string, total long, compliant long, pct long"
+QUARANTINE_DDL = "source_file string, row_no long, reason string"
+
 
 def _run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> Reconciliation:
     return Reconciliation.build(spark, Feeds(spark, data_dir), as_of, **kw)
@@ -146,3 +150,144 @@ def cross_department_patient_days(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataF
 def unit_hierarchy(spark, data_dir) -> DataFrame:
     """The manifest flattened to a unit dimension with division."""
     return _unit_hierarchy(Feeds(spark, data_dir).unit_manifest)
+
+
+# ---------------------------------------------------------------- history
+
+
+def reporting_period(spark, data_dir) -> DataFrame:
+    """The reporting period of every export run."""
+    feeds = Feeds(spark, data_dir)
+    return history.reporting_periods(feeds.bookings, feeds.prescriptions)
+
+
+def compliance_backfill(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Unit compliance of every run, written partitioned by as_of and read back."""
+    path = output or output_path(spark, "compliance_backfill")
+    write_table(history.compliance_backfill(_history(spark, data_dir)), path, ("as_of",))
+    return read_table_as(spark, path, BACKFILL_DDL)
+
+
+def division_dashboard_history(spark, data_dir) -> DataFrame:
+    """The division dashboard of every export run."""
+    return history.division_dashboard_history(_history(spark, data_dir))
+
+
+def unbooked_history(spark, data_dir) -> DataFrame:
+    """The unbooked-prescription worklist of every export run."""
+    return history.unbooked_history(_history(spark, data_dir))
+
+
+def unit_compliance_wow(spark, data_dir) -> DataFrame:
+    """Week-over-week unit rates of consecutive Monday runs."""
+    return history.unit_compliance_wow(history.compliance_backfill(_history(spark, data_dir)))
+
+
+def worklist_follow_up(spark, data_dir) -> DataFrame:
+    """For each worklist row, the first later run that saw the patient booked."""
+    rec = _history(spark, data_dir)
+    return history.worklist_follow_up(history.unbooked_history(rec), rec)
+
+
+def patients_repeatedly_unbooked(spark, data_dir) -> DataFrame:
+    """Patients on unbooked worklists on three or more issue days."""
+    return history.patients_repeatedly_unbooked(history.unbooked_history(_history(spark, data_dir)))
+
+
+def unbooked_by_doctor(spark, data_dir) -> DataFrame:
+    """Unbooked worklist rows per prescribing doctor over the history."""
+    rec = _history(spark, data_dir)
+    return history.unbooked_by_doctor(history.unbooked_history(rec, with_doctor=True))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def validate_bookings(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Quarantine of booking rows the reports drop or misread, with the reason.
+
+    Writes the quarantine table and returns it read back; ``quarantine_counts``
+    reports the rows per reason.
+    """
+    path = output or output_path(spark, "quarantine", "bookings")
+    write_table(quality.validate_bookings(Feeds(spark, data_dir).bookings), path)
+    return read_table_as(spark, path, QUARANTINE_DDL)
+
+
+def validate_prescriptions(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Quarantine of prescription rows that cannot be matched or attributed."""
+    feeds = Feeds(spark, data_dir)
+    path = output or output_path(spark, "quarantine", "prescriptions")
+    rows = quality.validate_prescriptions(feeds.prescriptions, _unit_hierarchy(feeds.unit_manifest))
+    write_table(rows, path)
+    return read_table_as(spark, path, QUARANTINE_DDL)
+
+
+def quarantine_counts(quarantine: DataFrame) -> DataFrame:
+    """Rows per reason of a quarantine table."""
+    return quality.reason_counts(quarantine)
+
+
+def duplicate_export_files(spark, data_dir) -> DataFrame:
+    """Export files with sheet rows landed more than once."""
+    feeds = Feeds(spark, data_dir)
+    return quality.duplicate_export_files(feeds.bookings, feeds.prescriptions)
+
+
+def export_coverage(spark, data_dir) -> DataFrame:
+    """Files and rows per run for each in-scope cabinet and manifest unit."""
+    feeds = Feeds(spark, data_dir)
+    return quality.export_coverage(
+        feeds.bookings, feeds.prescriptions, feeds.cabinets, _unit_hierarchy(feeds.unit_manifest)
+    )
+
+
+def namesake_conflicts(spark, data_dir) -> DataFrame:
+    """Patient keys shared by different insurance numbers."""
+    return quality.namesake_conflicts(Feeds(spark, data_dir).prescriptions)
+
+
+def patient_name_variants(spark, data_dir) -> DataFrame:
+    """Spellings of one patient name that exact matching keeps apart."""
+    return quality.patient_name_variants(Feeds(spark, data_dir).prescriptions)
+
+
+def late_prescription_lines(spark, data_dir) -> DataFrame:
+    """Prescription lines first exported after their day left the window."""
+    return quality.late_prescription_lines(Feeds(spark, data_dir).prescriptions)
+
+
+def approx_distinct_patients_by_unit(spark, data_dir) -> DataFrame:
+    """Estimated distinct patients per unit and week."""
+    feeds = Feeds(spark, data_dir)
+    return quality.approx_distinct_patients_by_unit(
+        feeds.prescriptions, _unit_hierarchy(feeds.unit_manifest)
+    )
+
+
+def approx_entry_lag_quantiles(spark, data_dir) -> DataFrame:
+    """Approximate median and 90th percentile of entry lag per unit."""
+    feeds = Feeds(spark, data_dir)
+    return quality.approx_entry_lag_quantiles(
+        feeds.prescriptions, _unit_hierarchy(feeds.unit_manifest)
+    )
+
+
+def booking_status_upsert(spark, data_dir) -> DataFrame:
+    """Current state of every booking over all export runs."""
+    return booking_state.current_bookings(Feeds(spark, data_dir).bookings)
+
+
+def status_corrections(spark, data_dir) -> DataFrame:
+    """Bookings whose visit mark changed between export runs."""
+    return booking_state.status_corrections(Feeds(spark, data_dir).bookings)
+
+
+def patient_identity_clusters(spark, data_dir) -> DataFrame:
+    """Insurance numbers linked by shared names into connected clusters."""
+    return identity.identity_clusters(Feeds(spark, data_dir).prescriptions)
+
+
+def no_show_risk(spark, data_dir) -> DataFrame:
+    """Predicted no-show probability of the bookings from March on."""
+    return risk.no_show_risk(Feeds(spark, data_dir).bookings)
