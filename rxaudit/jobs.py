@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from rxaudit.config import DEFAULT_AS_OF
 from rxaudit.plans import booking_state, history, identity, quality, reports, risk
 from rxaudit.plans.run import Reconciliation
+from rxaudit.sources import cells, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
 from rxaudit.sources.storage import output_path, read_table_as, write_table
 from rxaudit.sources.tables import Feeds
 
 BACKFILL_DDL = "as_of date, unit string, total long, compliant long, pct long"
 QUARANTINE_DDL = "source_file string, row_no long, reason string"
+BOOKING_EXPORT_DDL = (
+    "source_file string, row_no long, branch string, cabinet string, patient_raw string, "
+    "appointment_time string, status string"
+)
+PRESCRIPTION_EXPORT_DDL = (
+    "department string, unit string, unit_pos int, source_file string, row_no long, "
+    "serial_no string, issue_date string, doctor_name string, snils string, "
+    "patient_name string, category_code string, address string, drug string, quantity string"
+)
 
 
 def _run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> Reconciliation:
@@ -291,3 +301,68 @@ def patient_identity_clusters(spark, data_dir) -> DataFrame:
 def no_show_risk(spark, data_dir) -> DataFrame:
     """Predicted no-show probability of the bookings from March on."""
     return risk.no_show_risk(Feeds(spark, data_dir).bookings)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_booking_exports(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Booking rows cut from decoded export sheets, written as a landing table."""
+    path = output or output_path(spark, "landing", "booking_exports")
+    write_table(cells.booking_exports(Feeds(spark, data_dir).export_cells), path)
+    return read_table_as(spark, path, BOOKING_EXPORT_DDL)
+
+
+def ingest_prescription_exports(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Prescription rows of listed units cut from decoded sheets, landed by department."""
+    feeds = Feeds(spark, data_dir)
+    path = output or output_path(spark, "landing", "prescription_exports")
+    rows = cells.prescription_exports(feeds.export_cells, _unit_hierarchy(feeds.unit_manifest))
+    write_table(rows, path, ("department",))
+    return read_table_as(spark, path, PRESCRIPTION_EXPORT_DDL)
+
+
+def read_department_registers(spark, data_dir) -> DataFrame:
+    """Unit, issue date, insurance number and patient of register workbooks."""
+    return cells.register_rows(Feeds(spark, data_dir).export_cells)
+
+
+def validate_export_layouts(spark, data_dir) -> DataFrame:
+    """Layout, header check, data rows and width of every raw export sheet."""
+    return cells.export_layout_checks(Feeds(spark, data_dir).export_cells)
+
+
+# ---------------------------------------------------------------- register and workbooks
+
+
+def _register(spark, data_dir, as_of) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    return register.department_register(
+        feeds.prescriptions, _unit_hierarchy(feeds.unit_manifest), as_of
+    )
+
+
+def write_department_register(
+    spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Store one run's prescription lines partitioned by department, replacing the last."""
+    path = output or output_path(spark, "register")
+    return register.store_register(spark, _register(spark, data_dir, as_of), path)
+
+
+def column_widths(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Display width of every register column per department."""
+    return register.register_column_widths(_register(spark, data_dir, as_of))
+
+
+def render_report_workbooks(
+    spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Export the run's register as one workbook per department."""
+    out_dir = output or output_path(spark, "register_workbooks", str(as_of))
+    return register.render_register(_register(spark, data_dir, as_of), out_dir)
+
+
+def read_workbooks(spark, folder: str) -> DataFrame:
+    """Decode every workbook under ``folder`` into (source_file, row_no, cells)."""
+    return workbooks.read_workbooks(spark, folder)

@@ -112,34 +112,55 @@ def dashboard_display(
     )
 
 
-def column_widths(
-    df: DataFrame, by: Sequence[str], columns: Sequence[tuple[str, str]], pad: int = 5
-) -> DataFrame:
-    """Display width of each column per group: ``pad`` + longer of header and values.
+def _width_maxima(df: DataFrame, by: Sequence[str], columns, pad: int) -> DataFrame:
+    """Per group: ``pad`` + longer of header and longest value, one column each.
 
     Values are measured as text (a double as Spark writes it, e.g. ``1.0``),
-    nulls as 0, in Unicode characters.  One partial aggregate, then unpivot.
+    nulls as 0, in Unicode characters.  One aggregate, combined map-side.
     """
-    maxima = df.groupBy(*by).agg(
+    return df.groupBy(*by).agg(
         *[
-            F.max(F.length(F.coalesce(F.col(c).cast("string"), F.lit("")))).alias(f"w{i}")
-            for i, (c, _) in enumerate(columns)
+            (
+                F.greatest(
+                    F.coalesce(
+                        F.max(F.length(F.coalesce(F.col(c).cast("string"), F.lit("")))),
+                        F.lit(0),
+                    ),
+                    F.lit(len(header)),
+                )
+                + pad
+            )
+            .cast("int")
+            .alias(f"w{i}")
+            for i, (c, header) in enumerate(columns)
         ]
     )
+
+
+def column_widths(
+    df: DataFrame, by: Sequence[str], columns: Sequence[tuple[str, str]], pad: int = 5
+) -> DataFrame:
+    """Display width of each column per group, one row per (group, column)."""
+    maxima = _width_maxima(df, by, columns, pad)
     stacked = maxima.select(
         *by,
         F.explode(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(header).alias("column"),
-                        (F.greatest(F.col(f"w{i}"), F.lit(len(header))) + pad)
-                        .cast("int")
-                        .alias("width"),
-                    )
+                    F.struct(F.lit(header).alias("column"), F.col(f"w{i}").alias("width"))
                     for i, (_, header) in enumerate(columns)
                 ]
             )
         ).alias("cw"),
     )
     return stacked.select(*by, "cw.column", "cw.width")
+
+
+def width_arrays(
+    df: DataFrame, by: Sequence[str], columns: Sequence[tuple[str, str]], pad: int = 5
+) -> DataFrame:
+    """The same widths as one int array per group, in column order."""
+    maxima = _width_maxima(df, by, columns, pad)
+    return maxima.select(
+        *by, F.array(*[F.col(f"w{i}") for i in range(len(columns))]).alias("widths")
+    )
