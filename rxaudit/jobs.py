@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.config import DEFAULT_AS_OF
-from rxaudit.plans import booking_state, history, identity, quality, reports, risk
+from rxaudit.plans import booking_state, history, identity, quality, reports, risk, weekly
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources import cells, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
@@ -366,3 +366,26 @@ def render_report_workbooks(
 def read_workbooks(spark, folder: str) -> DataFrame:
     """Decode every workbook under ``folder`` into (source_file, row_no, cells)."""
     return workbooks.read_workbooks(spark, folder)
+
+
+# ---------------------------------------------------------------- weekly run
+
+
+def weekly_reconciliation_run(
+    spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write and publish the run's four report workbooks; list what was published."""
+    out_root = output or output_path(spark, "weekly")
+    return weekly.run_weekly(spark, data_dir, as_of, out_root)
+
+
+def reconciliation_rerun_after_stop(
+    spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Restart a stopped weekly run: the same call, safe to repeat at any point.
+
+    A stopped attempt leaves only its staging folder, which the restart
+    rewrites; publication is a single pointer switch, so the result equals one
+    uninterrupted run.
+    """
+    return weekly_reconciliation_run(spark, data_dir, as_of, output)
