@@ -47,3 +47,13 @@ class Feeds:
     @property
     def cabinets(self) -> DataFrame:
         return self.table("cabinets")
+
+
+@dataclass(frozen=True)
+class Frames:
+    """The same tables as ``Feeds``, given as DataFrames (e.g. landed by a stream)."""
+
+    bookings: DataFrame
+    prescriptions: DataFrame
+    cabinets: DataFrame
+    unit_manifest: DataFrame
