@@ -38,22 +38,19 @@ def regroup_by_division(
         .groupBy("as_of", "division")
         .agg(F.sum("total").alias("total"), F.sum("compliant").alias("compliant"))
     )
+    # Each run contributes a zero row, so its total exists even without units.
+    zeros = runs.select(
+        "as_of", F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("compliant")
+    )
     totals = (
-        runs.select("as_of")
-        .distinct()
-        .join(
-            by_division.groupBy("as_of").agg(
-                F.sum("total").alias("total"), F.sum("compliant").alias("compliant")
-            ),
-            "as_of",
-            "left",
-        )
-        .select(
-            "as_of",
-            F.lit(total_label).alias("division"),
-            F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
-            F.coalesce(F.col("compliant"), F.lit(0)).cast("long").alias("compliant"),
+        by_division.select("as_of", "total", "compliant")
+        .unionByName(zeros)
+        .groupBy("as_of")
+        .agg(
+            F.sum("total").cast("long").alias("total"),
+            F.sum("compliant").cast("long").alias("compliant"),
         )
+        .select("as_of", F.lit(total_label).alias("division"), "total", "compliant")
     )
     return (
         by_division.select(
