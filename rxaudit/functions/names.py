@@ -24,7 +24,7 @@ def booking_person_key(raw: Column) -> Column:
             F.lit(" "),
             F.get(tokens, 2),
             F.lit(" "),
-            F.regexp_replace(F.get(tokens, 3), ",", ""),
+            F.replace(F.get(tokens, 3), F.lit(","), F.lit("")),
         )
     )
     return F.when(F.size(tokens) >= 4, key)
@@ -68,7 +68,7 @@ def is_summary_row(branch: Column, captions=SUMMARY_CAPTIONS) -> Column:
 
 def file_base_name(path: Column) -> Column:
     """Last path segment of a file path."""
-    return F.regexp_extract(path, "([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def file_stem(path: Column, all_counters: bool = False) -> Column:
@@ -83,4 +83,4 @@ def file_stem(path: Column, all_counters: bool = False) -> Column:
 
 def cabinet_id_of_file(path: Column) -> Column:
     """Cabinet id of a booking export: its base name up to the first ``-``."""
-    return F.regexp_extract(file_base_name(path), "^([^-]*)", 1)
+    return F.substring_index(file_base_name(path), "-", 1)

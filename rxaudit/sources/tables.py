@@ -10,12 +10,48 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("bookings", "prescriptions", "export_cells", "unit_manifest", "cabinets")
+# Declared schemas: reads skip footer inference and fail loudly on drift.
+TABLE_DDL = {
+    "bookings": (
+        "source_file string, row_no long, export_date date, exported_at timestamp_ntz, "
+        "branch string, cabinet string, patient_raw string, appointment_time string, "
+        "status string"
+    ),
+    "prescriptions": (
+        "source_file string, row_no long, export_date date, exported_at timestamp_ntz, "
+        "serial_no string, issue_date string, doctor_name string, snils string, "
+        "patient_name string, category_code string, address string, drug string, "
+        "quantity double"
+    ),
+    "export_cells": "source_file string, row_no long, cells array<string>",
+    "unit_manifest": (
+        "department_pos int, department string, units array<struct<name: string>>"
+    ),
+    "cabinets": "cabinet_id string, cabinet string, branch string, in_scope boolean",
+}
+TABLE_NAMES = tuple(TABLE_DDL)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landing table, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_DDL:
+        reader = reader.schema(TABLE_DDL[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Large inputs come in many splits and are returned unchanged; a table held
+    in a few big row groups would otherwise run its per-row parsing in a few
+    tasks.  Filters and column pruning still reach the scan, below the
+    round-robin repartition, so only the rows and columns used are moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass(frozen=True)
@@ -30,15 +66,15 @@ class Feeds:
 
     @property
     def bookings(self) -> DataFrame:
-        return self.table("bookings")
+        return spread(self.table("bookings"))
 
     @property
     def prescriptions(self) -> DataFrame:
-        return self.table("prescriptions")
+        return spread(self.table("prescriptions"))
 
     @property
     def export_cells(self) -> DataFrame:
-        return self.table("export_cells")
+        return spread(self.table("export_cells"))
 
     @property
     def unit_manifest(self) -> DataFrame:
