@@ -77,12 +77,17 @@ def period_text(as_of: Column) -> Column:
 
 
 def dashboard_display(
-    dashboard: DataFrame, total_label: str = TOTAL_LABEL, period_label: str = PERIOD_LABEL
+    dashboard: DataFrame,
+    runs: DataFrame,
+    total_label: str = TOTAL_LABEL,
+    period_label: str = PERIOD_LABEL,
 ) -> DataFrame:
     """Dashboard as shown: divisions by code point, the total, the period row.
 
     ``position`` is numbered within each run.  The dashboard holds one row per
     division of a fixed manifest, so the ordering window is small per run.
+    The period rows come from ``runs``, not from the dashboard, so the
+    dashboard is computed once.
     """
     kind = F.when(F.col("division") == total_label, 1).otherwise(0)
     rows = dashboard.select(
@@ -92,7 +97,7 @@ def dashboard_display(
         F.col("pct").cast("string").alias("value"),
     )
     periods = (
-        dashboard.select("as_of")
+        runs.select("as_of")
         .distinct()
         .select(
             "as_of",

@@ -92,7 +92,7 @@ def division_dashboard(rec: Reconciliation, total_label: str = TOTAL_LABEL) -> D
 
 
 def division_dashboard_display(rec: Reconciliation) -> DataFrame:
-    return dashboard_display(division_dashboard(rec))
+    return dashboard_display(division_dashboard(rec), rec.runs)
 
 
 def rating(rec: Reconciliation) -> DataFrame:
