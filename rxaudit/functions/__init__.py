@@ -4,6 +4,7 @@ from rxaudit.functions.dates import (
     appointment_label,
     as_date,
     closed_end,
+    in_period,
     parse_cell_date,
     parse_cell_timestamp,
     period_start,
@@ -38,6 +39,7 @@ __all__ = [
     "file_base_name",
     "file_stem",
     "forgiving_name",
+    "in_period",
     "is_summary_row",
     "is_valid_snils",
     "least_count_for_percent",

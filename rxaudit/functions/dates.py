@@ -58,6 +58,11 @@ def period_start(as_of: Column) -> Column:
     return F.trunc(F.date_sub(as_of, 1), "week")
 
 
+def in_period(day: Column, as_of: Column) -> Column:
+    """``day`` lies in the run's reporting period, both ends included."""
+    return day.between(period_start(as_of), as_of)
+
+
 def closed_end(as_of: Column) -> Column:
     """Last day counted in the rate: the day before the run."""
     return F.date_sub(as_of, 1)

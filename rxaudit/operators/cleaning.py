@@ -18,10 +18,10 @@ from rxaudit.functions import (
     as_date,
     booking_person_key,
     cabinet_id_of_file,
+    in_period,
     is_summary_row,
     parse_cell_date,
     parse_cell_timestamp,
-    period_start,
     prescription_person_key,
 )
 from rxaudit.sources.manifest import tag_units
@@ -79,7 +79,7 @@ def booking_rows(
     )
     return rows.filter(
         F.col("patient_key").isNotNull()
-        & F.col("booking_date").between(period_start(F.col("as_of")), F.col("as_of"))
+        & in_period(F.col("booking_date"), F.col("as_of"))
     ).select(
         "as_of",
         "patient_key",
@@ -168,7 +168,7 @@ def prescription_rows(
     )
     return rows.filter(
         F.col("patient_key").isNotNull()
-        & F.col("issue_date").between(period_start(F.col("as_of")), F.col("as_of"))
+        & in_period(F.col("issue_date"), F.col("as_of"))
     )
 
 
