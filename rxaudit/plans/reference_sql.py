@@ -14,6 +14,16 @@ from rxaudit.config import DEFAULT_AS_OF
 
 SQL_DIR = Path(__file__).with_name("sql")
 STANDALONE = "-- standalone"
+HISTORY = "-- history"
+
+
+def _as_ctes(body: str) -> str:
+    """Splice a statement's own leading WITH list after the shared prefix."""
+    lines = [l for l in body.splitlines() if not l.startswith("--")]
+    text = "\n".join(lines).lstrip()
+    if text.upper().startswith("WITH "):
+        return text[5:]
+    return "_body_guard AS (SELECT 1)\n" + text
 
 
 def reference_sql_names() -> list[str]:
@@ -23,6 +33,9 @@ def reference_sql_names() -> list[str]:
 def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     """The statement for ``name``, with the run date filled in."""
     body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    if not body.startswith(STANDALONE):
+    if body.startswith(HISTORY):
+        prefix = (SQL_DIR / "_history.sql").read_text(encoding="utf-8")
+        body = "WITH\n" + prefix + ",\n" + _as_ctes(body)
+    elif not body.startswith(STANDALONE):
         body = "WITH\n" + (SQL_DIR / "_clean.sql").read_text(encoding="utf-8") + "\n" + body
     return body.replace(":as_of", f"'{as_of.isoformat()}'")
