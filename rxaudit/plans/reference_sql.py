@@ -8,6 +8,7 @@ the same landing tables registered as views under their own names.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from rxaudit.config import DEFAULT_AS_OF
@@ -15,6 +16,28 @@ from rxaudit.config import DEFAULT_AS_OF
 SQL_DIR = Path(__file__).with_name("sql")
 STANDALONE = "-- standalone"
 HISTORY = "-- history"
+FORGIVING = "-- forgiving"
+# The cleaned-feed definitions that the forgiving-key variant re-declares.
+_CLEAN_CTES = (
+    "b_parsed", "b_rows", "b_first", "clean_b", "rx_rows", "clean_rx", "closed",
+    "unit_rates", "divisions", "dashboard",
+)
+_FORGIVE = "nullif(trim(regexp_replace(replace(upper({}), 'Ё', 'Е'), '\\s+', ' ', 'g')), '')"
+
+
+def _forgiving_prefix(prefix: str) -> str:
+    """The shared definitions with name keys normalised, CTEs suffixed ``_f``."""
+    body = prefix.split("\n", 2)[2]
+    body = body[body.index("b_parsed AS ("):]
+    booking_key = (
+        "upper(tok[2] || ' ' || tok[3] || ' ' || replace(tok[4], ',', ''))"
+    )
+    body = body.replace(booking_key, _FORGIVE.format(booking_key))
+    body = body.replace("upper(x.patient_name) AS patient_key",
+                        _FORGIVE.format("x.patient_name") + " AS patient_key")
+    for name in _CLEAN_CTES:
+        body = re.sub(rf"\b{name}\b", f"{name}_f", body)
+    return body
 
 
 def _as_ctes(body: str) -> str:
@@ -33,7 +56,10 @@ def reference_sql_names() -> list[str]:
 def reference_sql(name: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
     """The statement for ``name``, with the run date filled in."""
     body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    if body.startswith(HISTORY):
+    if body.startswith(FORGIVING):
+        prefix = (SQL_DIR / "_clean.sql").read_text(encoding="utf-8")
+        body = "WITH\n" + prefix + ",\n" + _forgiving_prefix(prefix) + "\n" + body
+    elif body.startswith(HISTORY):
         prefix = (SQL_DIR / "_history.sql").read_text(encoding="utf-8")
         body = "WITH\n" + prefix + ",\n" + _as_ctes(body)
     elif not body.startswith(STANDALONE):
