@@ -38,6 +38,13 @@ def _history(spark: SparkSession, data_dir: str, **kw) -> Reconciliation:
     return Reconciliation.build(spark, Feeds(spark, data_dir), None, **kw)
 
 
+# Payloads of the kept rows per report: only what the report reads travels
+# through the keep-first shuffle and is read from the scan.
+LEAN = {"booking_payload": (), "prescription_payload": ()}
+WITH_SNILS = {"booking_payload": (), "prescription_payload": ("snils",)}
+WITH_SLOT = {"booking_payload": ("branch", "cabinet", "appointment_ts"), "prescription_payload": ()}
+
+
 def _drop_run_key(df: DataFrame) -> DataFrame:
     return df.drop("as_of")
 
@@ -57,15 +64,15 @@ def clean_prescriptions(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def unit_compliance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of closed prescription patient-days with a same-day valid booking, per unit."""
-    return _drop_run_key(reports.unit_compliance(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.unit_compliance(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def unit_compliance_normalized(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unit compliance with forgiving name keys, beside the exact-key compliant count."""
-    exact = reports.unit_compliance(_run(spark, data_dir, as_of)).select(
+    exact = reports.unit_compliance(_run(spark, data_dir, as_of, **LEAN)).select(
         "as_of", "unit", F.col("compliant").alias("exact_compliant")
     )
-    loose = reports.unit_compliance(_run(spark, data_dir, as_of, forgiving_keys=True))
+    loose = reports.unit_compliance(_run(spark, data_dir, as_of, forgiving_keys=True, **LEAN))
     return loose.join(exact, ["as_of", "unit"], "left").select(
         "unit",
         "total",
@@ -77,84 +84,92 @@ def unit_compliance_normalized(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFram
 
 def unbooked_prescriptions(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run-day prescriptions whose patient has no valid booking in the period."""
-    return _drop_run_key(reports.unbooked_prescriptions(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.unbooked_prescriptions(_run(spark, data_dir, as_of, **WITH_SNILS)))
 
 
 def unmarked_attendance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Past no-shows who received a prescription the same day."""
-    return _drop_run_key(reports.unmarked_attendance(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.unmarked_attendance(_run(spark, data_dir, as_of, **WITH_SLOT)))
 
 
 def unmarked_attendance_by_cabinet(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unrecorded attendances counted per branch and cabinet."""
-    return _drop_run_key(reports.unmarked_attendance_by_cabinet(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.unmarked_attendance_by_cabinet(_run(spark, data_dir, as_of, **WITH_SLOT)))
 
 
 def division_dashboard(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compliance per dashboard division plus the organisation total."""
-    return _drop_run_key(reports.division_dashboard(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.division_dashboard(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def division_dashboard_display(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The dashboard in display order with the closing period row."""
-    return _drop_run_key(reports.division_dashboard_display(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.division_dashboard_display(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def rating_points(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rating points of each unit and division."""
-    return _drop_run_key(reports.rating(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.rating(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def rate_recovery_plan(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Extra compliant patient-days each unit needs to reach the next band."""
-    return _drop_run_key(reports.rate_recovery_plan(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.rate_recovery_plan(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def noncompliant_prescriptions(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Closed patient-days without a same-day valid booking."""
-    return _drop_run_key(reports.noncompliant_prescriptions(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.noncompliant_prescriptions(_run(spark, data_dir, as_of, **WITH_SNILS)))
 
 
 def doctor_compliance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compliance per prescribing doctor."""
-    return _drop_run_key(reports.compliance_by(_run(spark, data_dir, as_of), ["doctor_name"]))
+    return _drop_run_key(reports.compliance_by(
+        _run(spark, data_dir, as_of, booking_payload=(), prescription_payload=("doctor_name",)),
+        ["doctor_name"],
+    ))
 
 
 def department_compliance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compliance per manifest department."""
-    return _drop_run_key(reports.compliance_by(_run(spark, data_dir, as_of), ["department"]))
+    return _drop_run_key(reports.compliance_by(_run(spark, data_dir, as_of, **LEAN), ["department"]))
 
 
 def category_compliance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compliance per benefit category code."""
-    return _drop_run_key(reports.compliance_by(_run(spark, data_dir, as_of), ["category_code"]))
+    return _drop_run_key(reports.compliance_by(
+        _run(spark, data_dir, as_of, booking_payload=(), prescription_payload=("category_code",)),
+        ["category_code"],
+    ))
 
 
 def compliance_by_day(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Compliance per unit and issue day."""
     return _drop_run_key(
-        reports.compliance_by(_run(spark, data_dir, as_of), ["unit", "issue_date"])
+        reports.compliance_by(_run(spark, data_dir, as_of, **LEAN), ["unit", "issue_date"])
     )
 
 
 def planned_visits(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bookings on or after the run day still awaiting the visit."""
-    return _drop_run_key(reports.planned_visits(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.planned_visits(_run(spark, data_dir, as_of, **WITH_SLOT)))
 
 
 def cabinet_no_show_rates(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """No-show rate per cabinet over the closed days of the period."""
-    return _drop_run_key(reports.cabinet_no_show_rates(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.cabinet_no_show_rates(
+        _run(spark, data_dir, as_of, booking_payload=("cabinet",), prescription_payload=())
+    ))
 
 
 def hidden_attendance(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Patient-days where keep-first hid a later valid booking."""
-    return _drop_run_key(reports.hidden_attendance(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.hidden_attendance(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def cross_department_patient_days(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Patient-days counted in more than one department."""
-    return _drop_run_key(reports.cross_department_patient_days(_run(spark, data_dir, as_of)))
+    return _drop_run_key(reports.cross_department_patient_days(_run(spark, data_dir, as_of, **LEAN)))
 
 
 def unit_hierarchy(spark, data_dir) -> DataFrame:
@@ -174,39 +189,45 @@ def reporting_period(spark, data_dir) -> DataFrame:
 def compliance_backfill(spark, data_dir, output: str | None = None) -> DataFrame:
     """Unit compliance of every run, written partitioned by as_of and read back."""
     path = output or output_path(spark, "compliance_backfill")
-    write_table(history.compliance_backfill(_history(spark, data_dir)), path, ("as_of",))
+    write_table(history.compliance_backfill(_history(spark, data_dir, **LEAN)), path, ("as_of",))
     return read_table_as(spark, path, BACKFILL_DDL)
 
 
 def division_dashboard_history(spark, data_dir) -> DataFrame:
     """The division dashboard of every export run."""
-    return history.division_dashboard_history(_history(spark, data_dir))
+    return history.division_dashboard_history(_history(spark, data_dir, **LEAN))
 
 
 def unbooked_history(spark, data_dir) -> DataFrame:
     """The unbooked-prescription worklist of every export run."""
-    return history.unbooked_history(_history(spark, data_dir))
+    return history.unbooked_history(_history(spark, data_dir, **WITH_SNILS))
 
 
 def unit_compliance_wow(spark, data_dir) -> DataFrame:
     """Week-over-week unit rates of consecutive Monday runs."""
-    return history.unit_compliance_wow(history.compliance_backfill(_history(spark, data_dir)))
+    return history.unit_compliance_wow(
+        history.compliance_backfill(_history(spark, data_dir, **LEAN))
+    )
 
 
 def worklist_follow_up(spark, data_dir) -> DataFrame:
     """For each worklist row, the first later run that saw the patient booked."""
-    rec = _history(spark, data_dir)
+    rec = _history(spark, data_dir, **WITH_SNILS)
     return history.worklist_follow_up(history.unbooked_history(rec), rec)
 
 
 def patients_repeatedly_unbooked(spark, data_dir) -> DataFrame:
     """Patients on unbooked worklists on three or more issue days."""
-    return history.patients_repeatedly_unbooked(history.unbooked_history(_history(spark, data_dir)))
+    return history.patients_repeatedly_unbooked(
+        history.unbooked_history(_history(spark, data_dir, **WITH_SNILS))
+    )
 
 
 def unbooked_by_doctor(spark, data_dir) -> DataFrame:
     """Unbooked worklist rows per prescribing doctor over the history."""
-    rec = _history(spark, data_dir)
+    rec = _history(
+        spark, data_dir, booking_payload=(), prescription_payload=("snils", "doctor_name")
+    )
     return history.unbooked_by_doctor(history.unbooked_history(rec, with_doctor=True))
 
 

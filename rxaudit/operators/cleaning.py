@@ -28,6 +28,11 @@ from rxaudit.sources.manifest import tag_units
 
 KeyFn = Callable[[Column], Column]
 
+# Columns a kept booking / prescription row can carry; reports ask for the
+# ones they use, so the rest is pruned from the scan and the shuffle.
+BOOKING_PAYLOAD = ("branch", "cabinet", "appointment_ts", "status")
+PRESCRIPTION_PAYLOAD = ("unit", "snils", "doctor_name", "category_code")
+
 
 def keep_first(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]
@@ -93,17 +98,19 @@ def booking_rows(
     )
 
 
-def first_bookings(rows: DataFrame) -> DataFrame:
+def first_bookings(rows: DataFrame, payload: Sequence[str] = BOOKING_PAYLOAD) -> DataFrame:
     """The first booking row in file order per run, patient and day.
 
     Runs before any status filter, so a cancelled first row hides a later
     attended one on the same day, as the weekly report has always counted.
+    ``status`` is always kept: the roles depend on it.
     """
+    carried = [c for c in BOOKING_PAYLOAD if c in payload or c == "status"]
     return keep_first(
         rows,
         ["as_of", "patient_key", "booking_date"],
         ["source_file", "row_no"],
-        ["branch", "cabinet", "appointment_ts", "status"],
+        carried,
     )
 
 
@@ -118,16 +125,9 @@ def assign_booking_roles(first: DataFrame, presets: Presets = Presets()) -> Data
     no_show = (status == STATUS_NO_SHOW) & (F.col("booking_date") < F.col("as_of"))
     void = status.isNull() | status.isin(*presets.void_statuses)
     role = F.when(no_show, F.lit("no_show")).when(~void, F.lit("valid"))
-    return (
-        first.withColumn("role", role)
-        .filter(F.col("role").isNotNull())
-        .withColumn(
-            "status",
-            F.when(
-                (F.col("role") == "valid") & (status == STATUS_NO_SHOW), F.lit(STATUS_PLANNED)
-            ).otherwise(status),
-        )
-        .select(
+    columns = [
+        c
+        for c in (
             "as_of",
             "patient_key",
             "booking_date",
@@ -139,6 +139,18 @@ def assign_booking_roles(first: DataFrame, presets: Presets = Presets()) -> Data
             "source_file",
             "row_no",
         )
+        if c == "role" or c in first.columns
+    ]
+    return (
+        first.withColumn("role", role)
+        .filter(F.col("role").isNotNull())
+        .withColumn(
+            "status",
+            F.when(
+                (F.col("role") == "valid") & (status == STATUS_NO_SHOW), F.lit(STATUS_PLANNED)
+            ).otherwise(status),
+        )
+        .select(*columns)
     )
 
 
@@ -148,10 +160,11 @@ def clean_bookings(
     as_of=None,
     key_fn: KeyFn = booking_person_key,
     presets: Presets = Presets(),
+    payload: Sequence[str] = BOOKING_PAYLOAD,
 ) -> DataFrame:
     """One row per run, patient and day, with role ``no_show`` or ``valid``."""
     rows = booking_rows(bookings, cabinets, as_of, key_fn, presets.captions)
-    return assign_booking_roles(first_bookings(rows), presets)
+    return assign_booking_roles(first_bookings(rows, payload), presets)
 
 
 def prescription_rows(
@@ -172,18 +185,23 @@ def prescription_rows(
     )
 
 
-def first_prescriptions(rows: DataFrame) -> DataFrame:
+def first_prescriptions(
+    rows: DataFrame, payload: Sequence[str] = PRESCRIPTION_PAYLOAD
+) -> DataFrame:
     """One row per run, department, patient and issue day.
 
     Several drugs of one visit count once; the unit listed first in the
     manifest gets the row.  The same patient-day in two departments stays twice.
+    ``unit`` is always kept.
     """
-    return keep_first(
+    carried = [c for c in PRESCRIPTION_PAYLOAD if c in payload or c == "unit"]
+    kept = keep_first(
         rows,
         ["as_of", "department", "patient_key", "issue_date"],
         ["unit_pos", "source_file", "row_no"],
-        ["unit", "snils", "doctor_name", "category_code"],
-    ).select(
+        carried,
+    )
+    order = (
         "as_of",
         "department",
         "patient_key",
@@ -196,6 +214,7 @@ def first_prescriptions(rows: DataFrame) -> DataFrame:
         "source_file",
         "row_no",
     )
+    return kept.select(*[c for c in order if c in kept.columns])
 
 
 def clean_prescriptions(
@@ -203,6 +222,7 @@ def clean_prescriptions(
     units: DataFrame,
     as_of=None,
     key_fn: KeyFn = prescription_person_key,
+    payload: Sequence[str] = PRESCRIPTION_PAYLOAD,
 ) -> DataFrame:
     """Prescription patient-days per run and department, attributed to a unit."""
-    return first_prescriptions(prescription_rows(prescriptions, units, as_of, key_fn))
+    return first_prescriptions(prescription_rows(prescriptions, units, as_of, key_fn), payload)

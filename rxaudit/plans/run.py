@@ -15,6 +15,8 @@ from rxaudit.functions import (
     prescription_person_key,
 )
 from rxaudit.operators.cleaning import (
+    BOOKING_PAYLOAD,
+    PRESCRIPTION_PAYLOAD,
     assign_booking_roles,
     booking_rows,
     clean_prescriptions,
@@ -55,12 +57,15 @@ class Reconciliation:
         as_of=None,
         forgiving_keys: bool = False,
         presets: Presets = Presets(),
+        booking_payload=BOOKING_PAYLOAD,
+        prescription_payload=PRESCRIPTION_PAYLOAD,
     ) -> "Reconciliation":
+        """Clean both feeds; the payloads name the columns the reports will use."""
         booking_key = _forgiving_booking_key if forgiving_keys else booking_person_key
         rx_key = _forgiving_prescription_key if forgiving_keys else prescription_person_key
         units = unit_hierarchy(feeds.unit_manifest)
         rows = booking_rows(feeds.bookings, feeds.cabinets, as_of, booking_key, presets.captions)
-        first = first_bookings(rows)
+        first = first_bookings(rows, booking_payload)
         if as_of is None:
             runs = feeds.prescriptions.select(F.col("export_date").alias("as_of")).distinct()
         else:
@@ -69,7 +74,9 @@ class Reconciliation:
             booking_rows=rows,
             first_bookings=first,
             bookings=assign_booking_roles(first, presets),
-            prescriptions=clean_prescriptions(feeds.prescriptions, units, as_of, rx_key),
+            prescriptions=clean_prescriptions(
+                feeds.prescriptions, units, as_of, rx_key, prescription_payload
+            ),
             units=units,
             runs=runs,
         )

@@ -37,8 +37,11 @@ def test_run_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(export_date), EqualTo(export_date,2024-03-04)]" in plan
     assert "EqualTo(in_scope,true)" in plan
     # Columns no report step uses are never read.
-    for unused in ("address", "drug", "quantity", "exported_at", "serial_no"):
-        assert unused not in plan
+    for unused in (
+        "address", "drug", "quantity", "exported_at", "serial_no",
+        "snils", "doctor_name", "category_code", "cabinet",
+    ):
+        assert f"{unused}#" not in plan and f"{unused}:" not in plan
 
 
 def test_keep_first_aggregates_before_the_shuffle(spark, sf001):
