@@ -17,17 +17,21 @@ def booking_person_key(raw: Column) -> Column:
     from the fourth, and the result is upper-cased.  Fewer than four tokens, or
     a null cell, give null.
     """
-    tokens = F.split(raw, " ")
+    # Token i of the split on single spaces, without building the whole array.
+    def token(i: int) -> Column:
+        return F.substring_index(F.substring_index(raw, " ", i + 1), " ", -1)
+
+    spaces = F.length(raw) - F.length(F.replace(raw, F.lit(" "), F.lit("")))
     key = F.upper(
         F.concat(
-            F.get(tokens, 1),
+            token(1),
             F.lit(" "),
-            F.get(tokens, 2),
+            token(2),
             F.lit(" "),
-            F.replace(F.get(tokens, 3), F.lit(","), F.lit("")),
+            F.replace(token(3), F.lit(","), F.lit("")),
         )
     )
-    return F.when(F.size(tokens) >= 4, key)
+    return F.when(spaces >= 3, key)
 
 
 def prescription_person_key(name: Column) -> Column:

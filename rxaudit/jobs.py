@@ -189,7 +189,10 @@ def reporting_period(spark, data_dir) -> DataFrame:
 def compliance_backfill(spark, data_dir, output: str | None = None) -> DataFrame:
     """Unit compliance of every run, written partitioned by as_of and read back."""
     path = output or output_path(spark, "compliance_backfill")
-    write_table(history.compliance_backfill(_history(spark, data_dir, **LEAN)), path, ("as_of",))
+    backfill = history.compliance_backfill(_history(spark, data_dir, **LEAN))
+    # One file per run: the result is units x runs, so hashing it by run before
+    # the partitioned write avoids a file per task and run.
+    write_table(backfill.repartition("as_of"), path, ("as_of",))
     return read_table_as(spark, path, BACKFILL_DDL)
 
 
