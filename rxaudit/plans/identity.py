@@ -9,8 +9,10 @@ with pointer jumping, as iterated DataFrame joins and aggregations:
 3. every label is replaced by the label of the number it points to.
 
 A round costs a few shuffles of the edge list; the loop stops when no label
-changes.  Each round's labels are checkpointed to the shared checkpoint
-folder, so lineage stays short and a lost executor recomputes one round.
+changes.  Labels only ever decrease, so the loop ends without a round limit
+and never returns an unsettled labelling.  Each round's labels are
+checkpointed to the shared checkpoint folder, so lineage stays short and a
+lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -33,11 +35,11 @@ def identity_edges(prescriptions: DataFrame) -> DataFrame:
     )
 
 
-def connected_snils(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_snils(edges: DataFrame) -> DataFrame:
     """(snils, label): the least insurance number of each one's component."""
     edges = edges.checkpoint()
     labels = edges.select("snils").distinct().withColumn("label", F.col("snils")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         name_labels = (
             edges.join(labels, "snils").groupBy("name").agg(F.min("label").alias("label"))
         )
@@ -63,9 +65,9 @@ def connected_snils(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def identity_clusters(prescriptions: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(prescriptions: DataFrame) -> DataFrame:
     """One row per insurance number: its cluster (least member) and cluster size."""
-    labels = connected_snils(identity_edges(prescriptions), max_rounds)
+    labels = connected_snils(identity_edges(prescriptions))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "snils", F.col("label").alias("cluster"), "cluster_size"

@@ -122,6 +122,21 @@ def test_identity_clusters_against_brute_force(spark, sf0001):
     assert len(clusters) == len({s for s, _ in edges})
 
 
+def test_connected_snils_settles_a_long_chain(spark):
+    from rxaudit.plans.identity import connected_snils
+
+    # Made-up graph: one chain of 40 numbers linked through 39 names, built so
+    # the least number sits at the far end, plus a lone number and a repeated edge.
+    chain = [f"{100 - i:03d}" for i in range(40)]
+    edges = [(chain[i], f"n{i}") for i in range(39)] + [(chain[i + 1], f"n{i}") for i in range(39)]
+    edges += [("999", "alone"), ("999", "alone")]
+    labels = {
+        r.snils: r.label
+        for r in connected_snils(spark.createDataFrame(edges, "snils string, name string")).collect()
+    }
+    assert labels == {**{s: min(chain) for s in chain}, "999": "999"}
+
+
 def test_approximate_distinct_within_bounds(spark, sf001):
     from rxaudit.plans.quality import listed_prescriptions
     from rxaudit.sources.manifest import unit_hierarchy
