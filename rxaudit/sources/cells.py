@@ -3,13 +3,14 @@
 A sheet row is *empty* when none of its cells holds a value.  The footer is
 counted back from the last non-empty row of each file, so trailing styled
 empty rows do not shift it; blank rows inside banners and footers count.
-The per-file maximum is a window over one file, whose size is bounded by the
-sheet row limit.
+The per-file last row is a partial aggregate (one row per file) joined back
+on the file name, so no file's rows are gathered into one task; adaptive
+execution broadcasts the per-file table when its measured size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxaudit.config import BOOKING_LAYOUT, PRESCRIPTION_LAYOUT, REGISTER_LAYOUT, SheetLayout
@@ -45,14 +46,14 @@ def has_value(cells: Column) -> Column:
 def framed_rows(grid: DataFrame, layout: SheetLayout) -> DataFrame:
     """Non-empty rows between the banner and the footer of each file."""
     rows = grid.filter(has_value(F.col("cells")))
-    last = F.max("row_no").over(Window.partitionBy("source_file"))
+    last = rows.groupBy("source_file").agg(F.max("row_no").alias("last_row"))
     return (
-        rows.withColumn("last_row", last)
+        rows.join(last, "source_file")
         .filter(
             (F.col("row_no") >= layout.first_data_row)
             & (F.col("row_no") <= F.col("last_row") - layout.footer_rows)
         )
-        .drop("last_row")
+        .select(*rows.columns)
     )
 
 
@@ -132,8 +133,12 @@ def export_layout_checks(cells: DataFrame) -> DataFrame:
     footer = _by_layout({name: F.lit(lay.footer_rows) for name, _, lay in LAYOUTS})
     rows = cells.withColumn("layout", _layout_of(F.col("source_file")))
     non_empty = has_value(F.col("cells"))
-    last = F.max(F.when(non_empty, F.col("row_no"))).over(Window.partitionBy("source_file"))
-    marked = rows.withColumn("last_row", last).withColumn(
+    last = (
+        cells.filter(non_empty)
+        .groupBy("source_file")
+        .agg(F.max("row_no").alias("last_row"))
+    )
+    marked = rows.join(last, "source_file", "left").withColumn(
         "is_data",
         non_empty
         & (F.col("row_no") >= first)

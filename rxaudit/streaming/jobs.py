@@ -48,6 +48,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROW_KEY = ["source_file", "row_no"]
 LANDED_PRESCRIPTIONS_DDL = "department string, unit string, " + PRESCRIPTIONS_DDL
 DAILY_NO_SHOWS_DDL = "cabinet_id string, visit_date date, n_bookings long, n_no_shows long"
+FILE_ROW_DDL = (
+    "table string, source_file string, row_no long, export_date date, "
+    "exported_at timestamp_ntz, n long"
+)
 FILE_MONITOR_DDL = (
     "table string, source_file string, export_date date, exported_at timestamp_ntz, "
     "n_rows long, n_distinct long"
@@ -196,7 +200,13 @@ def export_file_monitor(
     checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Per arriving export file: run, export time, rows and distinct sheet rows."""
+    """Per arriving export file: run, export time, rows and distinct sheet rows.
+
+    The streaming state is kept per sheet row, (table, source_file, row_no)
+    with its delivery count, so it spreads over the state-store partitions by
+    hash however large one file is; the per-file table is rolled up from the
+    row log when it is read.
+    """
 
     def files_of(folder: str, ddl: str, table: str) -> DataFrame:
         return file_stream(spark, folder, ddl, max_files).select(
@@ -206,15 +216,24 @@ def export_file_monitor(
     rows = files_of(booking_arrivals, BOOKINGS_DDL, "bookings").unionByName(
         files_of(prescription_arrivals, PRESCRIPTIONS_DDL, "prescriptions")
     )
-    per_file = rows.groupBy("table", "source_file").agg(
+    keys = ["table", "source_file", "row_no"]
+    per_row = rows.groupBy(*keys).agg(
         F.min("export_date").alias("export_date"),
         F.min("exported_at").alias("exported_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("row_no")).cast("long").alias("n_distinct"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    run_until_caught_up(per_row, upsert_log(out, keys), checkpoint, output_mode="update")
+    return (
+        read_upserts(spark, out, FILE_ROW_DDL, keys)
+        .groupBy("table", "source_file")
+        .agg(
+            F.min("export_date").alias("export_date"),
+            F.min("exported_at").alias("exported_at"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_distinct"),
+        )
+        .select(*spark.createDataFrame([], FILE_MONITOR_DDL).columns)
     )
-    keys = ["table", "source_file"]
-    run_until_caught_up(per_file, upsert_log(out, keys), checkpoint, output_mode="update")
-    return read_upserts(spark, out, FILE_MONITOR_DDL, keys)
 
 
 # ---------------------------------------------------------------- per-run results
