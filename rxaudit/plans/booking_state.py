@@ -47,7 +47,7 @@ def booking_file_states(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BOOKING_ID, "source_file").agg(
         F.max(_row_struct()).alias("latest"),
         F.min(_row_struct()).alias("earliest"),
-        F.collect_set("status").alias("statuses"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
         F.max(F.col("status").isNull().cast("int")).alias("has_null_status"),
     )
 
@@ -58,7 +58,9 @@ def booking_states(file_states: DataFrame) -> DataFrame:
         F.max("latest").alias("latest"),
         F.min("earliest").alias("earliest"),
         F.count(F.lit(1)).alias("n_exports"),
-        F.array_distinct(F.flatten(F.collect_list("statuses"))).alias("statuses"),
+        # Sorted per-file sets repeat across files, so the set of sets stays
+        # as small as the status vocabulary however many files hold the booking.
+        F.array_distinct(F.flatten(F.collect_set("statuses"))).alias("statuses"),
         F.max("has_null_status").alias("has_null_status"),
     )
 
