@@ -1,6 +1,6 @@
 """Landing tables: where they live and how they are read.
 
-All tables are Parquet.  Reads declare nothing beyond the path: Catalyst prunes
+All tables are Parquet, read with their declared schemas; Catalyst prunes
 columns and pushes filters (``export_date``, ``source_file``) into the scan.
 """
 
