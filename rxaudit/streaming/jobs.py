@@ -3,8 +3,9 @@
 * Landing jobs append each (source_file, row_no) once, whatever is
   re-delivered or replayed.
 * Current-state jobs keep their state in Spark's state store (streaming
-  aggregation, or ``applyInPandasWithState`` where a booking's mark must be
-  replaced rather than accumulated) and publish changed keys to an upsert log.
+  aggregation keyed finely enough, per booking or per sheet row, that no hot
+  file or day lands in one state value), publish changed keys to an upsert
+  log, and roll the log up to the published grain when it is read.
 * Per-run jobs land both feeds and recompute only the export runs touched by
   a micro-batch, replacing those runs' partitions of the result, which both
   adds new rows and withdraws rows a later file cleared.
@@ -12,13 +13,8 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rxaudit.config import STATUS_NO_SHOW
 from rxaudit.functions import parse_cell_date
@@ -42,12 +38,16 @@ from rxaudit.streaming.files import (
     upsert_log,
 )
 
-# The stateful function runs in Python workers; ship it with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ROW_KEY = ["source_file", "row_no"]
 LANDED_PRESCRIPTIONS_DDL = "department string, unit string, " + PRESCRIPTIONS_DDL
-DAILY_NO_SHOWS_DDL = "cabinet_id string, visit_date date, n_bookings long, n_no_shows long"
+BOOKING_FILE_DDL = (
+    "cabinet_id string, patient_raw string, appointment_time string, source_file string, "
+    "status string, row_no long, exported_at timestamp_ntz"
+)
+BOOKING_MARK_DDL = (
+    "cabinet_id string, patient_raw string, appointment_time string, visit_date date, "
+    "status string, export_date date"
+)
 FILE_ROW_DDL = (
     "table string, source_file string, row_no long, export_date date, "
     "exported_at timestamp_ntz, n long"
@@ -111,50 +111,32 @@ def booking_status(
 ) -> DataFrame:
     """Current state of every booking, updated as export files arrive.
 
-    A streaming aggregation per booking keeps the winning row (latest export,
-    then greater file and row) and the set of files holding it in the state
-    store; each batch emits the bookings it changed to an upsert log.
+    The state store keeps one entry per booking and file, the file's winning
+    row (latest export, then greater row), spread by hash however many files
+    hold one booking; each batch emits the entries it changed to an upsert
+    log.  The current-state table is that log rolled up per booking: the
+    winning row over its files and the number of files.
     """
     rows = identified_bookings(file_stream(spark, arrivals, BOOKINGS_DDL, max_files))
-    state = rows.groupBy(*BOOKING_ID).agg(
-        F.max(F.struct("exported_at", "source_file", "row_no", "status")).alias("latest"),
-        F.collect_set("source_file").alias("files"),
-    )
-    current = state.select(
-        *BOOKING_ID,
-        F.col("latest.status").alias("status"),
-        F.col("latest.source_file").alias("source_file"),
-        F.col("latest.row_no").alias("row_no"),
-        F.col("latest.exported_at").alias("exported_at"),
-        F.size("files").cast("long").alias("n_exports"),
-    )
-    run_until_caught_up(current, upsert_log(out, BOOKING_ID), checkpoint, output_mode="update")
-    return read_upserts(spark, out, STATE_DDL, BOOKING_ID)
-
-
-def _count_day(key, batches, state):
-    """Keep each booking's winning row for one cabinet and day; emit the counts."""
-    import json
-
-    cabinet_id, visit_date = key
-    bookings = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ident = f"{row.patient_raw}\u0000{row.appointment_time}"
-            cand = [row.exported_at, row.source_file, int(row.row_no), row.status, row.export_date]
-            cur = bookings.get(ident)
-            if cur is None or cand[:3] > cur[:3]:
-                bookings[ident] = cand
-    state.update((json.dumps(bookings, ensure_ascii=False),))
-    day = str(visit_date)
-    no_shows = sum(1 for v in bookings.values() if v[3] == STATUS_NO_SHOW and day < v[4])
-    yield pd.DataFrame(
-        {
-            "cabinet_id": [cabinet_id],
-            "visit_date": [visit_date],
-            "n_bookings": [len(bookings)],
-            "n_no_shows": [no_shows],
-        }
+    keys = [*BOOKING_ID, "source_file"]
+    per_file = rows.groupBy(*keys).agg(
+        F.max(F.struct("exported_at", "row_no", "status")).alias("latest")
+    ).select(*keys, "latest.status", "latest.row_no", "latest.exported_at")
+    run_until_caught_up(per_file, upsert_log(out, keys), checkpoint, output_mode="update")
+    latest = F.max(F.struct("exported_at", "source_file", "row_no", "status"))
+    return (
+        read_upserts(spark, out, BOOKING_FILE_DDL, keys)
+        .groupBy(*BOOKING_ID)
+        .agg(latest.alias("latest"), F.count(F.lit(1)).alias("n_exports"))
+        .select(
+            *BOOKING_ID,
+            F.col("latest.status").alias("status"),
+            F.col("latest.source_file").alias("source_file"),
+            F.col("latest.row_no").alias("row_no"),
+            F.col("latest.exported_at").alias("exported_at"),
+            "n_exports",
+        )
+        .select(*spark.createDataFrame([], STATE_DDL).columns)
     )
 
 
@@ -163,33 +145,32 @@ def daily_no_shows(
 ) -> DataFrame:
     """Past no-shows per cabinet and visit day, following every later mark.
 
-    State per (cabinet, visit day) holds the current row of each booking of
-    that day, so a later file that marks a no-show as attended lowers the
-    count.  A cabinet's bookings of one day are few, so the state is small.
+    The state store keeps each booking's current row (a max over its rows,
+    so a later file replaces an earlier mark), one entry per booking spread
+    by hash; each batch emits the bookings it changed to an upsert log.
+    Counts per cabinet and day are the log rolled up when read, so a file
+    that marks a no-show as attended lowers the count, and no cabinet-day is
+    gathered into one state value.
     """
     rows = identified_bookings(file_stream(spark, arrivals, BOOKINGS_DDL, max_files))
-    keyed = rows.select(
-        "cabinet_id",
-        parse_cell_date(F.col("appointment_time")).alias("visit_date"),
-        "patient_raw",
-        "appointment_time",
-        F.col("exported_at").cast("string").alias("exported_at"),
-        "source_file",
-        "row_no",
-        "status",
-        F.col("export_date").cast("string").alias("export_date"),
-    ).filter(F.col("visit_date").isNotNull())
-    counts = keyed.groupBy("cabinet_id", "visit_date").applyInPandasWithState(
-        _count_day,
-        DAILY_NO_SHOWS_DDL,
-        "bookings string",
-        "Update",
-        GroupStateTimeout.NoTimeout,
+    keys = [*BOOKING_ID, "visit_date"]
+    current = (
+        rows.withColumn("visit_date", parse_cell_date(F.col("appointment_time")))
+        .filter(F.col("visit_date").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.max(F.struct("exported_at", "source_file", "row_no", "status", "export_date"))
+            .alias("latest")
+        )
+        .select(*keys, "latest.status", "latest.export_date")
     )
-    run_until_caught_up(
-        counts, upsert_log(out, ["cabinet_id", "visit_date"]), checkpoint, output_mode="update"
+    run_until_caught_up(current, upsert_log(out, keys), checkpoint, output_mode="update")
+    no_show = (F.col("status") == STATUS_NO_SHOW) & (F.col("visit_date") < F.col("export_date"))
+    return (
+        read_upserts(spark, out, BOOKING_MARK_DDL, keys)
+        .groupBy("cabinet_id", "visit_date")
+        .agg(F.count(F.lit(1)).alias("n_bookings"), F.count_if(no_show).alias("n_no_shows"))
     )
-    return read_upserts(spark, out, DAILY_NO_SHOWS_DDL, ["cabinet_id", "visit_date"])
 
 
 def export_file_monitor(
