@@ -5,7 +5,9 @@
 * Current-state jobs keep their state in Spark's state store (streaming
   aggregation keyed finely enough, per booking or per sheet row, that no hot
   file or day lands in one state value), publish changed keys to an upsert
-  log, and roll the log up to the published grain when it is read.
+  log, and roll the log up to the published grain when it is read; with
+  ``compact`` a run ends by snapshotting the log, so later reads skip the
+  batches the snapshot covers.
 * Per-run jobs land both feeds and recompute only the export runs touched by
   a micro-batch, replacing those runs' partitions of the result, which both
   adds new rows and withdraws rows a later file cleared.
@@ -30,6 +32,7 @@ from rxaudit.streaming.files import (
     PRESCRIPTION_FILE_PREFIX,
     PRESCRIPTIONS_DDL,
     append_once,
+    compact_upserts,
     file_stream,
     read_landed,
     read_or_none,
@@ -107,7 +110,12 @@ def land_prescriptions(
 
 
 def booking_status(
-    spark: SparkSession, arrivals: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    arrivals: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Current state of every booking, updated as export files arrive.
 
@@ -123,6 +131,8 @@ def booking_status(
         F.max(F.struct("exported_at", "row_no", "status")).alias("latest")
     ).select(*keys, "latest.status", "latest.row_no", "latest.exported_at")
     run_until_caught_up(per_file, upsert_log(out, keys), checkpoint, output_mode="update")
+    if compact:
+        compact_upserts(spark, out, BOOKING_FILE_DDL, keys)
     latest = F.max(F.struct("exported_at", "source_file", "row_no", "status"))
     return (
         read_upserts(spark, out, BOOKING_FILE_DDL, keys)
@@ -141,7 +151,12 @@ def booking_status(
 
 
 def daily_no_shows(
-    spark: SparkSession, arrivals: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    arrivals: str,
+    out: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Past no-shows per cabinet and visit day, following every later mark.
 
@@ -165,6 +180,8 @@ def daily_no_shows(
         .select(*keys, "latest.status", "latest.export_date")
     )
     run_until_caught_up(current, upsert_log(out, keys), checkpoint, output_mode="update")
+    if compact:
+        compact_upserts(spark, out, BOOKING_MARK_DDL, keys)
     no_show = (F.col("status") == STATUS_NO_SHOW) & (F.col("visit_date") < F.col("export_date"))
     return (
         read_upserts(spark, out, BOOKING_MARK_DDL, keys)
@@ -180,6 +197,7 @@ def export_file_monitor(
     out: str,
     checkpoint: str,
     max_files: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Per arriving export file: run, export time, rows and distinct sheet rows.
 
@@ -204,6 +222,8 @@ def export_file_monitor(
         F.count(F.lit(1)).alias("n"),
     )
     run_until_caught_up(per_row, upsert_log(out, keys), checkpoint, output_mode="update")
+    if compact:
+        compact_upserts(spark, out, FILE_ROW_DDL, keys)
     return (
         read_upserts(spark, out, FILE_ROW_DDL, keys)
         .groupBy("table", "source_file")

@@ -50,6 +50,15 @@ def scratch(spark) -> str:
     return tempfile.mkdtemp(prefix="test-", dir=root)
 
 
+@pytest.fixture(scope="session")
+def scratch_factory(spark):
+    """Makes a fresh folder under the session's checkpoint location per call."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(root, exist_ok=True)
+    return lambda: tempfile.mkdtemp(prefix="test-", dir=root)
+
+
 def rows_of(df, order=None):
     """Rows as tuples, sorted (nulls first) for order-free comparison."""
     out = [tuple(r) for r in df.collect()]

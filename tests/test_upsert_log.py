@@ -1,0 +1,58 @@
+"""Upsert logs: the current table equals replaying every batch, with or
+without snapshots, and reads after a snapshot skip the batches it covers."""
+
+from __future__ import annotations
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from rxaudit.streaming.files import compact_upserts, read_upserts, upsert_log
+from tests.conftest import rows_of
+
+DDL = "k string, v long, _deleted boolean"
+
+# Made-up batches: (key, value, withdrawn) versions; a key may repeat across batches.
+VERSION = st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(0, 9), st.booleans())
+BATCHES = st.lists(
+    st.lists(VERSION, max_size=4, unique_by=lambda t: t[0]), min_size=1, max_size=6
+)
+
+
+def _replay(batches):
+    table = {}
+    for batch in batches:
+        for k, v, withdrawn in batch:
+            if withdrawn:
+                table.pop(k, None)
+            else:
+                table[k] = v
+    return sorted(table.items())
+
+
+@settings(max_examples=8, deadline=None)
+@given(BATCHES, st.integers(0, 5))
+def test_snapshots_keep_the_table_of_the_replayed_log(spark, scratch_factory, batches, cut):
+    path = f"{scratch_factory()}/log"
+    sink = upsert_log(path, ["k"])
+    for batch_id, batch in enumerate(batches):
+        sink(spark.createDataFrame(batch, DDL), batch_id)
+        if batch_id == min(cut, len(batches) - 1):
+            compact_upserts(spark, path, DDL, ["k"])
+            assert rows_of(read_upserts(spark, path, DDL, ["k"]).select("k", "v")) == _replay(
+                batches[: batch_id + 1]
+            )
+    got = rows_of(read_upserts(spark, path, DDL, ["k"]).select("k", "v"))
+    assert got == _replay(batches)
+
+
+def test_reads_after_a_snapshot_prune_earlier_batches(spark, scratch):
+    path = f"{scratch}/log"
+    sink = upsert_log(path, ["k"])
+    for batch_id in range(3):
+        sink(spark.createDataFrame([("a", batch_id, False)], DDL), batch_id)
+    assert compact_upserts(spark, path, DDL, ["k"]) == 2
+    sink(spark.createDataFrame([("b", 7, False)], DDL), 3)
+    current = read_upserts(spark, path, DDL, ["k"])
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "> 2" in plan
+    assert rows_of(current.select("k", "v")) == [("a", 2), ("b", 7)]
