@@ -169,3 +169,24 @@ def test_no_show_model_quality(spark, sf001):
     mean_p, share = scored.agg(F.avg("p_no_show"), F.avg("label")).first()
     assert auc >= 0.60
     assert abs(mean_p - share) <= 0.03
+
+
+def test_merging_batches_gives_the_state_of_all_rows(spark, sf0001):
+    from rxaudit.plans.booking_state import current_bookings, merge_states
+
+    rows = Feeds(spark, sf0001).bookings
+    cut = rows.agg(F.percentile_approx("exported_at", 0.5)).first()[0]
+    early, late = rows.filter(F.col("exported_at") <= cut), rows.filter(F.col("exported_at") > cut)
+    empty = spark.createDataFrame(
+        [],
+        "cabinet_id string, patient_raw string, appointment_time string, status string, "
+        "source_file string, row_no long, exported_at timestamp_ntz, source_files array<string>",
+    )
+    once = merge_states(merge_states(empty, early), late)
+    # Merging the later batch again, or the batches in the other order, changes nothing.
+    again = merge_states(once, late)
+    swapped = merge_states(merge_states(empty, late), early)
+    columns = [c for c in once.columns if c != "source_files"]
+    want = rows_of(current_bookings(rows).select(*columns))
+    for merged in (once, again, swapped):
+        assert rows_of(merged.select(*columns)) == want
