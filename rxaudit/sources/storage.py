@@ -6,6 +6,8 @@ the cluster names; the package never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +47,14 @@ def read_table_as(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a written table back with its declared column types and order."""
     names = spark.createDataFrame([], ddl).columns
     return spark.read.schema(ddl).parquet(path).select(*names)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it back.
+
+    Cuts lineage at the cost of one pass: a later stage, or a lost executor,
+    rereads the files instead of repeating the work that made them.
+    """
+    path = output_path(df.sparkSession, "work", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
