@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxaudit.sources.storage import saved
+
 # (verdict, host, path): a rule covers the host, its subdomains, and paths that start so.
 Rule = tuple[str, str, str]
 RULES: tuple[Rule, ...] = (
@@ -118,7 +120,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good")
     )
     hosts = hosts.withColumn("suffix", public_suffix(F.col("host")))
-    hosts = hosts.withColumn("domain", registered_domain(F.col("host"), F.col("suffix")))
+    # Every level below reads this table, so it is stored once.
+    hosts = saved(hosts.withColumn("domain", registered_domain(F.col("host"), F.col("suffix"))), "hosts")
     known = hosts.agg(F.sum("n"), F.sum("good")).first()
     overall = (float(known[1] or 0) + 1) / (float(known[0] or 0) + 2)
     above = None
