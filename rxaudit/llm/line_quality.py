@@ -132,7 +132,10 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     lost = F.col("size") - F.length("clean_text")
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    verdicts = {"base_failed": failed, "kept": ~failed & (lost <= MAX_LOST * F.col("size"))}
+    # The row number is always positive.  It keeps the optimiser from copying all the
+    # figures' expressions into a filter on ``kept``, which would take it minutes.
+    once = F.monotonically_increasing_id() >= 0
+    verdicts = {"base_failed": failed, "kept": ~failed & (lost <= MAX_LOST * F.col("size")) & once}
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (*made, *verdicts, "clean_text")]
     return figures.select(*others, *made, *[v.alias(k) for k, v in verdicts.items()], "clean_text")
 
