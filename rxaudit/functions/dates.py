@@ -18,7 +18,7 @@ from rxaudit.config import OFF_SCHEDULE_LABEL
 
 _TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 DAY_FIRST = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}" + _TIME + "$"
-ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME + "$"
+ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + "$"
 
 
 def parse_cell_timestamp(text: Column) -> Column:

@@ -34,9 +34,16 @@ def _first_failing(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _once_per_row(df: DataFrame) -> DataFrame:
-    """One row per (source_file, row_no): copies of a file landed twice count once."""
-    return df.dropDuplicates(["source_file", "row_no"])
+def _quarantined(rows: DataFrame, reason: Column) -> DataFrame:
+    """Failing rows with their reason, once per (source_file, row_no).
+
+    Copies of a row fail alike, so passing rows leave before anything is shuffled.
+    """
+    return (
+        rows.select("source_file", "row_no", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .dropDuplicates(["source_file", "row_no"])
+    )
 
 
 def validate_bookings(bookings: DataFrame, presets: Presets = Presets()) -> DataFrame:
@@ -50,10 +57,7 @@ def validate_bookings(bookings: DataFrame, presets: Presets = Presets()) -> Data
             ("bad_status", status.isNotNull() & ~status.isin(*presets.known_statuses)),
         ]
     )
-    return (
-        _once_per_row(bookings.select("source_file", "row_no", reason.alias("reason")))
-        .filter(F.col("reason").isNotNull())
-    )
+    return _quarantined(bookings, reason)
 
 
 def validate_prescriptions(prescriptions: DataFrame, units: DataFrame) -> DataFrame:
@@ -70,10 +74,7 @@ def validate_prescriptions(prescriptions: DataFrame, units: DataFrame) -> DataFr
             ("bad_snils", ~is_valid_snils(F.col("snils"))),
         ]
     )
-    return (
-        _once_per_row(rows.select("source_file", "row_no", reason.alias("reason")))
-        .filter(F.col("reason").isNotNull())
-    )
+    return _quarantined(rows, reason)
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:

@@ -53,8 +53,3 @@ def tag_units(rows: DataFrame, units: DataFrame, all_counters: bool = False) ->
     return rows.withColumn("unit", file_stem(F.col("source_file"), all_counters)).join(
         dim, "unit", "inner"
     )
-
-
-def manifest_departments(manifest: DataFrame) -> DataFrame:
-    """Departments of the manifest in order, including those without units."""
-    return manifest.select("department_pos", "department")

@@ -27,16 +27,6 @@ PRESCRIPTIONS_DDL = (
     "patient_name string, category_code string, address string, drug string, quantity double"
 )
 # Both feeds in one stream: the union of their columns (absent ones read as null).
-EXPORTS_DDL = (
-    "source_file string, row_no long, export_date date, exported_at timestamp_ntz, "
-    "branch string, cabinet string, patient_raw string, appointment_time string, "
-    "status string, serial_no string, issue_date string, doctor_name string, snils string, "
-    "patient_name string, category_code string, address string, drug string, quantity double"
-)
-BOOKING_FILE_PREFIX = "appt/"
-PRESCRIPTION_FILE_PREFIX = "rx/"
-
-
 def file_stream(
     spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -26,10 +26,7 @@ from rxaudit.plans.run import Reconciliation
 from rxaudit.sources.manifest import tag_units, unit_hierarchy
 from rxaudit.sources.tables import Frames
 from rxaudit.streaming.files import (
-    BOOKING_FILE_PREFIX,
     BOOKINGS_DDL,
-    EXPORTS_DDL,
-    PRESCRIPTION_FILE_PREFIX,
     PRESCRIPTIONS_DDL,
     append_once,
     compact_upserts,
@@ -240,6 +237,15 @@ def export_file_monitor(
 # ---------------------------------------------------------------- per-run results
 
 
+def _both_feeds(spark: SparkSession, arrivals: str, max_files: int | None) -> DataFrame:
+    """Files of both feeds, tagged by the folder of ``arrivals`` they came from."""
+    bookings = file_stream(spark, f"{arrivals}/bookings", BOOKINGS_DDL, max_files)
+    prescriptions = file_stream(spark, f"{arrivals}/prescriptions", PRESCRIPTIONS_DDL, max_files)
+    return bookings.withColumn("feed", F.lit("bookings")).unionByName(
+        prescriptions.withColumn("feed", F.lit("prescriptions")), allowMissingColumns=True
+    )
+
+
 def _per_run_sink(
     landing_root: str,
     out: str,
@@ -258,21 +264,14 @@ def _per_run_sink(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        land_b(batch.filter(F.col("source_file").startswith(BOOKING_FILE_PREFIX)).select(*booking_cols), batch_id)
-        land_p(
-            batch.filter(F.col("source_file").startswith(PRESCRIPTION_FILE_PREFIX)).select(
-                *PRESCRIPTION_COLUMNS
-            ),
-            batch_id,
-        )
+        land_b(batch.filter(F.col("feed") == "bookings").select(*booking_cols), batch_id)
+        land_p(batch.filter(F.col("feed") == "prescriptions").select(*PRESCRIPTION_COLUMNS), batch_id)
         runs = batch.select(F.col("export_date").alias("as_of")).distinct()
+        # A batch touches a few runs; as literals they prune the landing partitions.
+        touched = F.col("export_date").isin([row["as_of"] for row in runs.collect()])
         feeds = Frames(
-            bookings=read_landed(spark, bookings_landing, BOOKINGS_DDL).join(
-                runs.withColumnRenamed("as_of", "export_date"), "export_date", "left_semi"
-            ),
-            prescriptions=read_landed(spark, prescriptions_landing, PRESCRIPTIONS_DDL).join(
-                runs.withColumnRenamed("as_of", "export_date"), "export_date", "left_semi"
-            ),
+            bookings=read_landed(spark, bookings_landing, BOOKINGS_DDL).filter(touched),
+            prescriptions=read_landed(spark, prescriptions_landing, PRESCRIPTIONS_DDL).filter(touched),
             cabinets=cabinets,
             unit_manifest=manifest,
         )
@@ -313,7 +312,7 @@ def compliance_per_run(
     max_files: int | None = None,
 ) -> DataFrame:
     """Unit compliance per export run, kept current as files of both feeds arrive."""
-    stream = file_stream(spark, arrivals, EXPORTS_DDL, max_files)
+    stream = _both_feeds(spark, arrivals, max_files)
     out = f"{work}/result"
     sink = _per_run_sink(
         f"{work}/landing", out, cabinets, manifest, reports.unit_compliance,
@@ -333,7 +332,7 @@ def unbooked_alerts(
     max_files: int | None = None,
 ) -> DataFrame:
     """Unbooked-prescription alerts per run; later booking files withdraw them."""
-    stream = file_stream(spark, arrivals, EXPORTS_DDL, max_files)
+    stream = _both_feeds(spark, arrivals, max_files)
     out = f"{work}/result"
     sink = _per_run_sink(
         f"{work}/landing", out, cabinets, manifest, reports.unbooked_prescriptions,

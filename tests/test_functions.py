@@ -163,3 +163,9 @@ def test_summary_captions(spark, branch, caption):
 def test_forgiving_name(spark):
     assert one(spark, forgiving_name, "  Ёлкин   пётр  ") == "ЕЛКИН ПЕТР"
     assert one(spark, forgiving_name, "   ") is None
+
+
+def test_iso_dates_need_two_digits(spark):
+    cells = spark.createDataFrame([("2024-1-5",), ("2024-01-05",), ("5.1.2024",)], "cell string")
+    days = [r[0] for r in cells.select(parse_cell_date(cells["cell"])).collect()]
+    assert days[0] is None and days[1] == days[2] is not None
