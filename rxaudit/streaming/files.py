@@ -26,7 +26,6 @@ PRESCRIPTIONS_DDL = (
     "serial_no string, issue_date string, doctor_name string, snils string, "
     "patient_name string, category_code string, address string, drug string, quantity double"
 )
-# Both feeds in one stream: the union of their columns (absent ones read as null).
 def file_stream(
     spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
