@@ -14,9 +14,10 @@ from rxaudit.plans import booking_state, history, identity, quality, reports, ri
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources import cells, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
-from rxaudit.sources.storage import output_path, read_table_as, write_table
+from rxaudit.sources.storage import new_output, output_path, read_table_as, write_table
 from rxaudit.sources.tables import Feeds
 
+DISPLAY_DDL = "as_of date, position int, division string, value string"
 BACKFILL_DDL = "as_of date, unit string, total long, compliant long, pct long"
 QUARANTINE_DDL = "source_file string, row_no long, reason string"
 BOOKING_EXPORT_DDL = (
@@ -82,6 +83,13 @@ def unit_compliance_normalized(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFram
     )
 
 
+def unit_compliance_by_cabinet_branch(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each unit's compliant patient-days by the branch whose cabinet held the booking."""
+    return _drop_run_key(reports.unit_compliance_by_cabinet_branch(
+        _run(spark, data_dir, as_of, booking_payload=("branch",), prescription_payload=())
+    ))
+
+
 def unbooked_prescriptions(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run-day prescriptions whose patient has no valid booking in the period."""
     return _drop_run_key(reports.unbooked_prescriptions(_run(spark, data_dir, as_of, **WITH_SNILS)))
@@ -188,7 +196,7 @@ def reporting_period(spark, data_dir) -> DataFrame:
 
 def compliance_backfill(spark, data_dir, output: str | None = None) -> DataFrame:
     """Unit compliance of every run, written partitioned by as_of and read back."""
-    path = output or output_path(spark, "compliance_backfill")
+    path = output or new_output(spark, "compliance_backfill")
     backfill = history.compliance_backfill(_history(spark, data_dir, **LEAN))
     # One file per run: the result is units x runs, so hashing it by run before
     # the partitioned write avoids a file per task and run.
@@ -201,6 +209,19 @@ def division_dashboard_history(spark, data_dir) -> DataFrame:
     return history.division_dashboard_history(_history(spark, data_dir, **LEAN))
 
 
+def division_dashboard_display_history(spark, data_dir, output: str | None = None) -> DataFrame:
+    """The displayed dashboard of every run, archived by run and read back."""
+    path = output or new_output(spark, "dashboard_archive")
+    shown = reports.division_dashboard_display(_history(spark, data_dir, **LEAN))
+    write_table(shown.repartition("as_of"), path, ("as_of",))
+    return read_table_as(spark, path, DISPLAY_DDL)
+
+
+def shortfall_by_cause(spark, data_dir) -> DataFrame:
+    """Non-compliant patient-days of every run, counted per unit and cause."""
+    return history.shortfall_by_cause(_history(spark, data_dir, **LEAN))
+
+
 def unbooked_history(spark, data_dir) -> DataFrame:
     """The unbooked-prescription worklist of every export run."""
     return history.unbooked_history(_history(spark, data_dir, **WITH_SNILS))
@@ -243,7 +264,7 @@ def validate_bookings(spark, data_dir, output: str | None = None) -> DataFrame:
     Writes the quarantine table and returns it read back; ``quarantine_counts``
     reports the rows per reason.
     """
-    path = output or output_path(spark, "quarantine", "bookings")
+    path = output or new_output(spark, "quarantined_bookings")
     write_table(quality.validate_bookings(Feeds(spark, data_dir).bookings), path)
     return read_table_as(spark, path, QUARANTINE_DDL)
 
@@ -251,7 +272,7 @@ def validate_bookings(spark, data_dir, output: str | None = None) -> DataFrame:
 def validate_prescriptions(spark, data_dir, output: str | None = None) -> DataFrame:
     """Quarantine of prescription rows that cannot be matched or attributed."""
     feeds = Feeds(spark, data_dir)
-    path = output or output_path(spark, "quarantine", "prescriptions")
+    path = output or new_output(spark, "quarantined_prescriptions")
     rows = quality.validate_prescriptions(feeds.prescriptions, _unit_hierarchy(feeds.unit_manifest))
     write_table(rows, path)
     return read_table_as(spark, path, QUARANTINE_DDL)
@@ -312,6 +333,11 @@ def booking_status_upsert(spark, data_dir) -> DataFrame:
     return booking_state.current_bookings(Feeds(spark, data_dir).bookings)
 
 
+def booking_lead_time(spark, data_dir) -> DataFrame:
+    """Days between creating a booking and the visit, per cabinet."""
+    return booking_state.booking_lead_time(cells.booking_exports_with_creation(Feeds(spark, data_dir).export_cells))
+
+
 def status_corrections(spark, data_dir) -> DataFrame:
     """Bookings whose visit mark changed between export runs."""
     return booking_state.status_corrections(Feeds(spark, data_dir).bookings)
@@ -332,7 +358,7 @@ def no_show_risk(spark, data_dir) -> DataFrame:
 
 def ingest_booking_exports(spark, data_dir, output: str | None = None) -> DataFrame:
     """Booking rows cut from decoded export sheets, written as a landing table."""
-    path = output or output_path(spark, "landing", "booking_exports")
+    path = output or new_output(spark, "booking_exports")
     write_table(cells.booking_exports(Feeds(spark, data_dir).export_cells), path)
     return read_table_as(spark, path, BOOKING_EXPORT_DDL)
 
@@ -340,7 +366,7 @@ def ingest_booking_exports(spark, data_dir, output: str | None = None) -> DataFr
 def ingest_prescription_exports(spark, data_dir, output: str | None = None) -> DataFrame:
     """Prescription rows of listed units cut from decoded sheets, landed by department."""
     feeds = Feeds(spark, data_dir)
-    path = output or output_path(spark, "landing", "prescription_exports")
+    path = output or new_output(spark, "prescription_exports")
     rows = cells.prescription_exports(feeds.export_cells, _unit_hierarchy(feeds.unit_manifest))
     write_table(rows, path, ("department",))
     return read_table_as(spark, path, PRESCRIPTION_EXPORT_DDL)
@@ -370,7 +396,7 @@ def write_department_register(
     spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Store one run's prescription lines partitioned by department, replacing the last."""
-    path = output or output_path(spark, "register")
+    path = output or new_output(spark, "register")
     return register.store_register(spark, _register(spark, data_dir, as_of), path)
 
 
@@ -383,7 +409,7 @@ def render_report_workbooks(
     spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Export the run's register as one workbook per department."""
-    out_dir = output or output_path(spark, "register_workbooks", str(as_of))
+    out_dir = output or new_output(spark, "register_workbooks")
     return register.render_register(_register(spark, data_dir, as_of), out_dir)
 
 
@@ -408,8 +434,7 @@ def reconciliation_rerun_after_stop(
 ) -> DataFrame:
     """Restart a stopped weekly run: the same call, safe to repeat at any point.
 
-    A stopped attempt leaves only its staging folder, which the restart
-    rewrites; publication is a single pointer switch, so the result equals one
-    uninterrupted run.
+    Every attempt writes to a folder of its own, and readers see it only once the
+    run's pointer names it.  What a stopped attempt left is never published.
     """
     return weekly_reconciliation_run(spark, data_dir, as_of, output)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxaudit.config import SUMMARY_CAPTIONS
-from rxaudit.functions import cabinet_id_of_file, is_summary_row
+from rxaudit.functions import cabinet_id_of_file, is_summary_row, parse_cell_timestamp
 
 BOOKING_ID = ["cabinet_id", "patient_raw", "appointment_time"]
 STATE_DDL = (
@@ -140,3 +140,30 @@ def merge_states(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
         F.size("source_files").cast("long").alias("n_exports"),
         "source_files",
     )
+
+
+def booking_lead_time(exports: DataFrame) -> DataFrame:
+    """Mean, middle and greatest number of days from creation to visit, per cabinet.
+
+    Exports overlap: rows equal in cabinet, patient, appointment time and creation
+    day are one booking.  Caption rows and rows without a patient or a readable
+    time are left out; a booking entered after its visit counts as negative.
+    """
+    bookings = (
+        exports.filter(~is_summary_row(F.col("branch")) & (F.col("patient_raw") != ""))
+        .select(
+            cabinet_id_of_file(F.col("source_file")).alias("cabinet_id"),
+            "patient_raw",
+            parse_cell_timestamp(F.col("appointment_time")).alias("visit"),
+            parse_cell_timestamp(F.col("created")).cast("date").alias("created"),
+        )
+        .dropna()
+        .distinct()
+    )
+    lead = F.date_diff(F.col("visit").cast("date"), F.col("created"))
+    return bookings.groupBy("cabinet_id").agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.avg(lead).alias("avg_days"),
+        F.median(lead).alias("median_days"),
+        F.max(lead).alias("max_days"),
+    )

@@ -7,9 +7,10 @@ period, in one job instead of one job per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxaudit.config import STATUS_NO_SHOW
 from rxaudit.functions import closed_end, period_start
 from rxaudit.operators.matching import valid_bookings
 from rxaudit.plans import reports
@@ -85,27 +86,50 @@ def unit_compliance_wow(backfill: DataFrame) -> DataFrame:
 def worklist_follow_up(unbooked: DataFrame, rec: Reconciliation) -> DataFrame:
     """When a worklisted patient was first seen booked by a later run.
 
-    ``cleared_on`` is the least later run holding a valid booking of the
-    patient on or after the prescription day.  The booking side is reduced to
-    one row per patient and run (the latest booked day) before the join, so a
-    patient meets at most one row per run, however many bookings the run holds.
+    ``cleared_on`` is the least later run holding a valid booking of the patient
+    on or after the prescription day, which is the worklist's own day.  A run can
+    clear every day up to its latest booked day, or up to the day before it if
+    that is earlier.  With each patient's runs sorted by that limit, latest
+    first, the answer is a running minimum: no worklist row is paired with runs.
     """
     booked = (
         valid_bookings(rec.bookings)
-        .groupBy(F.col("patient_key").alias("booked_key"), F.col("as_of").alias("later_run"))
+        .filter(F.col("patient_key").isNotNull())
+        .groupBy("patient_key", F.col("as_of").alias("later_run"))
         .agg(F.max("booking_date").alias("last_booked"))
+        .select("patient_key", "later_run", F.least("last_booked", F.date_sub("later_run", 1)).alias("day"))
     )
     keys = ["as_of", "department", "patient_key", "issue_date"]
-    match = (
-        (F.col("booked_key") == F.col("patient_key"))
-        & (F.col("later_run") > F.col("as_of"))
-        & (F.col("last_booked") >= F.col("issue_date"))
+    listed = unbooked.select(*keys, F.col("issue_date").alias("day"))
+    latest_first = Window.partitionBy("patient_key").orderBy(F.desc("day"))
+    return (
+        listed.unionByName(booked, allowMissingColumns=True)
+        .withColumn("cleared_on", F.min("later_run").over(latest_first))
+        .filter(F.col("as_of").isNotNull())
+        .select(*keys, "cleared_on")
+    )
+
+
+def shortfall_by_cause(rec: Reconciliation) -> DataFrame:
+    """Non-compliant patient-days per run, unit and cause.
+
+    ``unmarked``: the patient's booking that day is marked as a no-show;
+    ``void``: it was cancelled, moved or has no mark; ``other_day``: the patient
+    has a valid booking on another day of the period; else ``no_booking``.
+    """
+    same_day = rec.first_bookings.select(
+        "as_of", "patient_key", F.col("booking_date").alias("issue_date"),
+        F.when(F.col("status") == STATUS_NO_SHOW, "unmarked").otherwise("void").alias("same_day"),
     )
+    other_day = valid_bookings(rec.bookings).select("as_of", "patient_key", F.lit("other_day").alias("other_day"))
     return (
-        unbooked.select(*keys)
-        .join(booked, match, "left")
-        .groupBy(*keys)
-        .agg(F.min("later_run").alias("cleared_on"))
+        reports.closed_prescriptions(rec)
+        .filter(~F.col("compliant"))
+        .select("as_of", "unit", "patient_key", "issue_date")
+        .join(same_day, ["as_of", "patient_key", "issue_date"], "left")
+        .join(other_day.distinct(), ["as_of", "patient_key"], "left")
+        .groupBy("as_of", "unit", F.coalesce("same_day", "other_day", F.lit("no_booking")).alias("cause"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
 
 

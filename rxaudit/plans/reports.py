@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxaudit.config import STATUS_NO_SHOW, STATUS_PLANNED, TOTAL_LABEL, Presets
@@ -45,6 +45,27 @@ def unit_compliance(rec: Reconciliation) -> DataFrame:
     return compliance_by(rec, ["unit"]).select("as_of", "unit", "total", "compliant", "pct")
 
 
+def unit_compliance_by_cabinet_branch(rec: Reconciliation) -> DataFrame:
+    """Compliant patient-days per unit and branch of the booking that made them so.
+
+    ``total`` counts all closed patient-days of the unit.  Counts per unit and
+    branch come first, so the window sums a few rows per unit only.
+    """
+    branch = valid_bookings(rec.bookings).select(
+        "as_of", "patient_key", F.col("booking_date").alias("issue_date"), "branch", F.lit(1).alias("hit")
+    )
+    closed = rec.prescriptions.filter(F.col("issue_date") < F.col("as_of"))
+    counts = (
+        closed.join(branch, ["as_of", "patient_key", "issue_date"], "left")
+        .groupBy("as_of", "unit", "branch", "hit")
+        .agg(F.count(F.lit(1)).alias("compliant"))
+        .withColumn("total", F.sum("compliant").over(Window.partitionBy("as_of", "unit")))
+    )
+    return counts.filter(F.col("hit").isNotNull()).select(
+        "as_of", "unit", "branch", "total", "compliant", whole_percent(F.col("compliant"), F.col("total")).alias("pct")
+    )
+
+
 def noncompliant_prescriptions(rec: Reconciliation) -> DataFrame:
     """The closed patient-days without a same-day valid booking."""
     return closed_prescriptions(rec).filter(~F.col("compliant")).select(

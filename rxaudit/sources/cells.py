@@ -68,6 +68,12 @@ def booking_exports(cells: DataFrame, layout: SheetLayout = BOOKING_LAYOUT) -> D
     return pick_columns(framed_rows(grid, layout), layout.columns)
 
 
+def booking_exports_with_creation(cells: DataFrame, layout: SheetLayout = BOOKING_LAYOUT) -> DataFrame:
+    """Booking rows with ``created``, the text of the cell that says when each was made."""
+    grid = cells.filter(F.col("source_file").startswith(BOOKING_PREFIX))
+    return pick_columns(framed_rows(grid, layout), {**layout.columns, "created": "G"})
+
+
 def prescription_exports(
     cells: DataFrame, units: DataFrame, layout: SheetLayout = PRESCRIPTION_LAYOUT
 ) -> DataFrame:

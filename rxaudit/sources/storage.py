@@ -24,6 +24,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "rxaudit", *parts])
 
 
+def new_output(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one call, so that earlier results stay readable."""
+    return output_path(spark, name, uuid.uuid4().hex)
+
+
 def write_table(
     df: DataFrame,
     path: str,
