@@ -3,9 +3,13 @@
 1. Benchmark passages become TF-IDF vectors, with document frequencies counted
    over the whole corpus, and a randomised SVD gives their latent space: every
    iteration is one pass of partial sums over the passages.
-2. Each document is folded into that space window by window.  Windows whose
-   cosine to a passage is high enough are candidates.
-3. A candidate is a leak if the longest common subsequence covers enough of the
+2. Each document is folded into that space window by window, with windows fitted
+   to the length of the passages.  Windows whose cosine to a passage is high enough
+   are candidates.
+3. So are windows that share enough three-word runs with a passage.  A copy with no
+   more than the allowed share of words replaced or left out always does, however
+   common its words are and whatever surrounds it.
+4. A candidate is a leak if the longest common subsequence covers enough of the
    passage, and if either it is near-verbatim or it also holds the answer.
 
 The benchmark is a query set: it is taken in blocks of passages, so what a task
@@ -34,9 +38,11 @@ PASSAGE_WORDS = 64       # items are cut into passages of at most so many words
 BLOCK_PASSAGES = 20_000  # passages held against the documents at a time
 RANK = 128               # latent dimensions
 ITERATIONS = 2
-COMMON_SHARE = 0.1       # words in more of the documents say nothing about a passage
-WINDOW_WORDS = 96
-STEP_WORDS = 32
+LEAST_WEIGHT = 0.1       # of a word that all documents have
+STEPS = (8, 16, 32)      # words between windows, for passages of up to twice as many words
+WINDOW_STEPS = 3         # steps that a window covers
+WINDOWS = 256            # windows compared with the passages at a time
+SEED_WORDS = 3
 LEAST_COSINE = 0.6
 LEAST_OVERLAP = 0.8      # share of a passage's words in the common subsequence
 RUN_WORDS = 5
@@ -125,31 +131,104 @@ def latent_basis(vectors: DataFrame, words: int, rank: int = RANK, iterations: i
     return basis
 
 
-@dataclass
+def run_keys(ids: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``SEED_WORDS`` words; different runs rarely share one."""
+    keys = np.zeros(max(0, len(ids) - SEED_WORDS + 1), dtype=np.int64)
+    for i in range(SEED_WORDS):
+        keys = keys * size + ids[i : i + len(keys)]
+    return keys
+
+
+def least_seeds(words: list[int]) -> int:
+    """How many of the passage's three-word runs a copy has at least.
+
+    Every word replaced or left out breaks up to three of them; a near-verbatim
+    copy has half of the longer runs, each of which starts with one.
+    """
+    lost = math.floor((1 - LEAST_OVERLAP) * len(words) + 1e-9)
+    edited = len(words) - SEED_WORDS + 1 - SEED_WORDS * lost
+    return max(1, min(edited, math.ceil(LEAST_RUNS * len(word_runs(words)))))
+
+
+def word_runs(words: list[int]) -> set[tuple[int, ...]]:
+    return {tuple(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)}
+
+
 class LeakIndex:
-    """One block of passages in its latent space."""
-
-    vocabulary: dict[str, int]
-    folded: np.ndarray      # latent vector of each word, zero for common words
-    telling: np.ndarray     # per word: whether it is not common; last, False for unknown words
-    vectors: np.ndarray     # unit latent vector of each passage
-    passages: list[Passage]
-    coded: list[tuple[list[int], list[int]]]
-
-    def candidates(self, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(passage, first word, cosine) of every window near a passage."""
-        telling = np.flatnonzero(self.telling[ids])
-        if not len(telling):
+    """One block of passages in its latent space, and their three-word runs."""
+
+    def __init__(
+        self,
+        vocabulary: dict[str, int],
+        folded: np.ndarray,   # latent vector of each word
+        vectors: np.ndarray,  # unit latent vector of each passage
+        items: list[object],
+        coded: list[tuple[list[int], list[int]]],  # words and answer of each passage
+    ) -> None:
+        self.vocabulary, self.folded, self.items, self.coded = vocabulary, folded, items, coded
+        lengths = np.array([len(words) for words, _ in coded])
+        self.steps = np.array(STEPS)[np.searchsorted(2 * np.array(STEPS), lengths)]
+        self.members = {step: np.flatnonzero(self.steps == step) for step in STEPS}
+        self.vectors = {step: vectors[members].T for step, members in self.members.items()}
+        self.least = np.array([least_seeds(words) for words, _ in coded])
+        keys = [run_keys(np.array(words, dtype=np.int64), len(vocabulary)) for words, _ in coded]
+        owners = np.repeat(np.arange(len(coded)), [len(k) for k in keys])
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        self.owners = owners[order]
+        self.runs, self.first, self.times = np.unique(np.concatenate(keys)[order], return_index=True, return_counts=True)
+
+    def near(self, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(passage, first word, cosine) of every window near a passage in the latent space."""
+        known = np.flatnonzero(ids >= 0)
+        if not len(known):
+            return
+        sums = np.zeros((len(known) + 1, self.folded.shape[1]), dtype=np.float32)
+        np.cumsum(self.folded[ids[known]], axis=0, out=sums[1:])
+        for step, members in self.members.items():
+            if not len(members):
+                continue
+            size = WINDOW_STEPS * step
+            every = np.arange(0, max(1, len(ids) - size + step), step)
+            for at in range(0, len(every), WINDOWS):
+                starts = every[at : at + WINDOWS]
+                windows = sums[np.searchsorted(known, starts + size)] - sums[np.searchsorted(known, starts)]
+                norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
+                cosines = (windows / norms[:, None]) @ self.vectors[step]
+                for window, member in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+                    yield int(members[member]), int(starts[window]), float(cosines[window, member])
+
+    def seeded(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(passage, first word) of every window with enough of a passage's three-word runs."""
+        keys = run_keys(ids, len(self.vocabulary))
+        places = np.searchsorted(self.runs, keys)
+        hits = np.flatnonzero(self.runs[np.minimum(places, len(self.runs) - 1)] == keys)
+        if not len(hits):
             return
-        sums = np.zeros((len(telling) + 1, self.folded.shape[1]), dtype=np.float32)
-        np.cumsum(self.folded[ids[telling]], axis=0, out=sums[1:])
-        starts = np.arange(0, max(1, len(ids) - WINDOW_WORDS + STEP_WORDS), STEP_WORDS)
-        low, high = np.searchsorted(telling, starts), np.searchsorted(telling, starts + WINDOW_WORDS)
-        windows = sums[high] - sums[low]
-        norms = np.linalg.norm(windows, axis=1)
-        cosines = (windows @ self.vectors.T) / np.maximum(norms, 1e-9)[:, None]
-        for window, passage in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-            yield int(passage), int(starts[window]), float(cosines[window, passage])
+        times = self.times[places[hits]]
+        # One row per hit and passage that has the run.
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        passages = self.owners[np.repeat(self.first[places[hits]], times) + nth]
+        steps = self.steps[passages]
+        last = np.maximum(0, -(-(len(ids) - WINDOW_STEPS * steps) // steps))
+        # Windows are searched with half a step more on either side, so a word is in four of them.
+        newest = (np.repeat(hits, times) + steps // 2) // steps
+        found = []
+        for back in range(WINDOW_STEPS + 1):
+            window = newest - back
+            valid = (window >= 0) & (window <= last)
+            found.append(passages[valid] * (len(ids) + 1) + window[valid])
+        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+        owners, windows = np.divmod(pairs, len(ids) + 1)
+        enough = counts >= self.least[owners]
+        yield from zip(owners[enough].tolist(), (windows * self.steps[owners])[enough].tolist())
+
+    def cosine(self, ids: np.ndarray, passage: int, start: int) -> float:
+        """Cosine between one window and a passage."""
+        step = self.steps[passage]
+        window = ids[start : start + WINDOW_STEPS * step]
+        total = self.folded[window[window >= 0]].sum(axis=0)
+        own = self.vectors[step][:, np.searchsorted(self.members[step], passage)]
+        return float(total @ own / max(np.linalg.norm(total), 1e-9))
 
     def leaks(self, text: str | None) -> list[tuple[object, float, float]]:
         """(item, cosine, overlap) of each item that the text leaks, best match each."""
@@ -158,9 +237,12 @@ class LeakIndex:
         if not len(ids):
             return []
         found: dict[object, tuple[float, float]] = {}
-        for passage, start, cosine in self.candidates(ids):
+        candidates: dict[tuple[int, int], float | None] = dict.fromkeys(self.seeded(ids))
+        candidates.update(((passage, start), cosine) for passage, start, cosine in self.near(ids))
+        for (passage, start), cosine in candidates.items():
             words, answer = self.coded[passage]
-            window = ids[max(0, start - STEP_WORDS // 2) : start + WINDOW_WORDS + STEP_WORDS // 2].tolist()
+            step = int(self.steps[passage])
+            window = ids[max(0, start - step // 2) : start + WINDOW_STEPS * step + step // 2].tolist()
             # Words in common bound the subsequence from above.
             present = set(window)
             if sum(w in present for w in words) < LEAST_OVERLAP * len(words):
@@ -170,15 +252,15 @@ class LeakIndex:
                 continue
             if not self._verbatim(words, window) and common_subsequence(answer, window) < LEAST_OVERLAP * len(answer):
                 continue
-            item = self.passages[passage].item
+            item = self.items[passage]
+            cosine = self.cosine(ids, passage, start) if cosine is None else cosine
             found[item] = max(found.get(item, (0.0, 0.0)), (overlap, cosine))
         return [(item, cosine, overlap) for item, (overlap, cosine) in sorted(found.items(), key=str)]
 
     @staticmethod
     def _verbatim(words: list[int], window: list[int]) -> bool:
-        runs = lambda w: {tuple(w[i : i + RUN_WORDS]) for i in range(len(w) - RUN_WORDS + 1)}
-        own = runs(words)
-        return len(own & runs(window)) >= LEAST_RUNS * len(own)
+        own = word_runs(words)
+        return len(own & word_runs(window)) >= LEAST_RUNS * len(own)
 
 
 def build_index(docs: DataFrame, text: str, passages: list[Passage]) -> LeakIndex:
@@ -186,9 +268,8 @@ def build_index(docs: DataFrame, text: str, passages: list[Passage]) -> LeakInde
     terms = dict.fromkeys(w for p in passages for w in (*p.words, *p.answer))
     vocabulary = {w: i for i, w in enumerate(terms)}
     frequency, n_docs = document_frequencies(docs, text, vocabulary)
-    idf = np.log((n_docs + 1) / (frequency + 1))
-    # A word of most documents tells nothing, unless the corpus is too small to say.
-    idf[frequency > max(COMMON_SHARE * n_docs, 10)] = 0
+    # Never zero: a passage copied into most documents makes its own words common.
+    idf = np.maximum(np.log((n_docs + 1) / (frequency + 1)), LEAST_WEIGHT)
     rows = []
     for p in passages:
         counts = Counter(vocabulary[w] for w in p.words)
@@ -201,8 +282,7 @@ def build_index(docs: DataFrame, text: str, passages: list[Passage]) -> LeakInde
     latent = np.array([np.bincount([vocabulary[w] for w in p.words], minlength=len(vocabulary)) @ folded for p in passages])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     coded = [([vocabulary[w] for w in p.words], [vocabulary[w] for w in p.answer]) for p in passages]
-    telling = np.append(idf > 0, False)
-    return LeakIndex(vocabulary, folded, telling, latent.astype(np.float32), passages, coded)
+    return LeakIndex(vocabulary, folded, latent.astype(np.float32), [p.item for p in passages], coded)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", output: str = "leaks") -> DataFrame:

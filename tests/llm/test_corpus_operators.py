@@ -55,6 +55,29 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert decontamination.find_leaks(table, items.limit(0)).count() == len(docs)
 
 
+def test_a_passage_in_a_third_of_the_documents_is_found(spark):
+    rng = random.Random(2)
+    filler = lambda n: " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+    docs = [(i, f"{filler(60)} {BENCHMARK if i % 3 == 0 else ''} {filler(60)}") for i in range(90)]
+    items = spark.createDataFrame([(1, BENCHMARK), (2, filler(30))], "item_id long, text string")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.find_leaks(table, items).filter("exists(leaks, l -> l.item_id = 1)")
+    assert {r["doc_id"] for r in found.collect()} == set(range(0, 90, 3))
+
+
+def test_short_and_long_passages_are_found_among_thousands(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    filler = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(i, filler(rng.choice((8, 12, 20, 40, 64)))) for i in range(3000)]
+    docs = [(i, f"{filler(rng.randrange(200))} {text} {filler(rng.randrange(200))}") for i, text in items[::10]]
+    found = decontamination.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    missed = [r["doc_id"] for r in found.collect() if r["doc_id"] not in {x["item_id"] for x in r["leaks"]}]
+    assert missed == []
+
+
 @given(st.lists(st.integers(0, 3), max_size=9), st.lists(st.integers(-1, 3), max_size=12))
 def test_common_subsequence(a, b):
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
