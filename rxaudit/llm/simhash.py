@@ -155,17 +155,18 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents without near-duplicates: the one with the least key stays.
 
-    Of repeated rows with that key one stays.  Columns are those of ``docs``.
+    Different texts with the same key, or without one, are told apart by a digest
+    of the text.  Of rows with the same key and text one stays.  Columns are those
+    of ``docs``.
     """
-    prints, groups = near_duplicate_groups(docs, text, key)
-    stay = (
-        prints.join(groups, "fingerprint")
-        .filter(F.col(key).eqNullSafe(F.col("component_id")))
-        .groupBy(F.col(key).alias("_stays"))
-        .agg(F.min("fingerprint").alias("_print"))
-    )
-    rows = docs.join(stay, F.col(key).eqNullSafe(F.col("_stays")), "left_semi")
-    return rows.dropDuplicates([key])
+    digest = F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+    # A null key sorts last, so it stays only where no other row of the group has a key.
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), digest.alias("digest"))
+    _, groups = near_duplicate_groups(docs.select(row.alias("_row"), F.col(text).alias("_text")), "_text", "_row")
+    stay = groups.select(F.col("component_id.key").alias("_stays"), F.col("component_id.digest").alias("_text_of")).distinct()
+    rows = docs.withColumn("_digest", digest)
+    kept = rows.join(stay, F.col(key).eqNullSafe(F.col("_stays")) & (F.col("_digest") == F.col("_text_of")), "left_semi")
+    return kept.dropDuplicates([key, "_digest"]).drop("_digest")
 
 
 def document_groups(spark, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 import corpus_pipeline
 from rxaudit.llm import decontamination, language_id, simhash, url_reputation
@@ -39,6 +40,13 @@ def test_groups_keep_one_document_and_survive_odd_rows(spark):
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_an_id_of_their_own_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[4]), (9, texts[4])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in (*rows[:4], rows[6]))
+
+
 BENCHMARK = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix a jug of bad liquid for the king"
 
 
