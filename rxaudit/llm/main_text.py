@@ -58,9 +58,10 @@ SELF_CLOSING = {
     "dt": frozenset(("dl",)), "dd": frozenset(("dl",)), "tr": frozenset(("table",)),
     "td": frozenset(("table", "tr")), "th": frozenset(("table", "tr")),
 }
-# Words in a class, id or role that name page furniture.
+# Names in a class, id or role that mark page furniture: the whole name, its first or
+# its last part.  "has-sidebar" or "no-comments" tells of the page, not of the element.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert|adverts|advertisement|advertising|banner|banners|breadcrumb|breadcrumbs|"
+    r"(?:^|\s)(?!(?:\S*[_-])?(?:has|have|no|not|with|without|hide|show)[_-])(?:\S*[_-](?=[^\s_-]+(?:\s|$)))?(?:ad|ads|adv|advert|adverts|advertisement|advertising|banner|banners|breadcrumb|breadcrumbs|"
     r"captcha|comment|comments|commentlist|complementary|consent|contentinfo|cookie|cookies|copyright|disclaimer|"
     r"discussion|disqus|footer|gdpr|login|masthead|menu|menus|modal|nav|navbar|navigation|newsletter|notice|"
     r"notices|notification|overlay|pager|pagination|paywall|popup|privacy|promo|promos|promotion|related|"
@@ -95,19 +96,21 @@ class Block:
     parts: list = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    lifted: int = 0  # articles around the block that stand in, or bear, a furniture name
 
 
 def page_blocks(markup: str) -> list[Block]:
     """The page's non-empty blocks in page order, white space folded."""
     blocks: list[Block] = []
-    stack: list[tuple] = []  # (tag, furniture, article, section)
-    furniture, article, section, sections, links, current, at = False, False, 0, 0, 0, None, 0
+    stack: list[tuple] = []  # (tag, furniture, named, lifted, article, section)
+    furniture, named, lifted, article = False, False, 0, False
+    section, sections, links, current, at = 0, 0, 0, None, 0
 
     def text(upto: int) -> None:
         nonlocal current
         if upto > at:
             if current is None:
-                current = Block(furniture, article, section)
+                current = Block(furniture or named, article, section, lifted=lifted)
                 blocks.append(current)
             piece = markup[at:upto]
             current.parts.append(piece)
@@ -136,7 +139,7 @@ def page_blocks(markup: str) -> list[Block]:
                     last = stack.pop()
                     if last[0] == name:
                         break
-                furniture, article, section = last[1:]
+                furniture, named, lifted, article, section = last[1:]
                 if name in BLOCK:
                     links = 0
             continue
@@ -163,23 +166,26 @@ def page_blocks(markup: str) -> list[Block]:
             holders = SELF_CLOSING[name]
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
-                    furniture, article, section = stack[depth][1:]
+                    furniture, named, lifted, article, section = stack[depth][1:]
                     del stack[depth:]
                     break
                 if stack[depth][0] in holders or (name == "p" and stack[depth][0] in BLOCK):
                     break
         if name in BLOCK or name in FURNITURE or found[3]:
             attributes = found[3]
-            stack.append((name, furniture, article, section))
-            named = " ".join("".join(m) for m in NAMING.findall(attributes)) if attributes else ""
+            stack.append((name, furniture, named, lifted, article, section))
+            names = " ".join("".join(m) for m in NAMING.findall(attributes)) if attributes else ""
             marks_article = name in ARTICLE or "articlebody" in attributes.lower()
             if (
                 name in FURNITURE
                 or (name == "header" and not article)
-                or (named and name not in ("html", "body") and FURNITURE_NAMES.search(named))
                 or (attributes and HIDDEN.search(attributes))
             ):
                 furniture = True
+            if names and name not in ("html", "body") and FURNITURE_NAMES.search(names):
+                named = True
+            if marks_article and named:
+                named, lifted = False, lifted + 1
             article = article or marks_article
             if name in ("article", "main", "section", "div", "header", "table", "ul", "ol") or name in FURNITURE:
                 sections += 1
@@ -189,6 +195,13 @@ def page_blocks(markup: str) -> list[Block]:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
         if block.text:
             kept.append(block)
+    # The page's article is the outermost that holds prose.  Names do not count against
+    # it; articles under further names are comments or teasers.
+    articles = [b for b in kept if b.article and not b.furniture]
+    prose = [b for b in articles if len(b.text) >= SHORT and b.linked <= MAX_LINKED * len(b.text)]
+    level = min((b.lifted for b in prose or articles), default=0)
+    for block in kept:
+        block.furniture = block.furniture or block.lifted > level
     return kept
 
 

@@ -38,6 +38,21 @@ def test_main_text_keeps_the_article_only():
     ]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='site has-sidebar'><div>{}</div><div class='sidebar'>{other}</div></div>",
+        "<article class='post no-comments'><p>{}</p></article>",
+        "<div class='content-sidebar'><main><p>{}</p><div class='comments'><article>{other}</article></div></main></div>",
+        "<div id='search-page'><article><p>{}</p></article></div><div class='site-footer'>{other}</div>",
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    prose = "The bridge over the river was opened in the morning, and the people of the town walked to the other side."
+    other = "This is what the readers of the page have said about it, and it is not a part of the text of the article."
+    assert main_text.main_text(page.format(prose, other=other)) == prose
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<nav>of the"), (4, "<p>" * 500)], "page_id long, html string")
     assert [r["text"] for r in main_text.extract_main_text(pages).collect()] == ["", "", "", ""]
