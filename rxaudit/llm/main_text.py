@@ -37,6 +37,21 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# The most frequent words of each of these languages, to tell whether a page is in one.
+LANGUAGES = [
+    frozenset(words.split())
+    for words in (
+        "a and are as at be by for from in is it of on or that the this to was which with",
+        "à au aux avec ce dans de des du elle en est et il la le les par pas pour que qui sur un une",
+        "als auch auf das dem den der des die ein eine für im in ist mit nicht sich und von zu",
+        "a al como con de del el en es la las lo los no para por que se su un una y",
+        "a al che con da dei del della delle di e è gli i il in la le non per si sono un una",
+        "a as com da das de do dos e em mais na não no o os para por que se um uma",
+    )
+]
+# Letters of scripts that write a word in about a third of the characters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")
+
 # Elements whose content is never shown as text.
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 # Elements that hold page furniture or controls, never the article's own text.
@@ -83,6 +98,8 @@ SHORT = 70            # characters below which a block is undecided
 LONG = 200            # characters from which a block with some stop words is main text
 FEW_STOP_WORDS = 0.1  # share of stop words below which prose is doubtful
 STOP_WORDS_HIGH = 0.25
+LEAST_FIT = 0.15      # share of a language's frequent words in a page written in it
+LEAST_LETTERS = 0.4   # share of letters in prose of any language
 CROSSING = 3          # extra distance, in blocks, to a neighbour in another section
 
 
@@ -205,16 +222,29 @@ def page_blocks(markup: str) -> list[Block]:
     return kept
 
 
-def judge_alone(block: Block, marked: bool) -> bool | None:
+def extent(text: str) -> int:
+    """Length of the text, in characters of an alphabet."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE.findall(text))
+
+
+def in_listed_language(blocks: list[Block]) -> bool:
+    """Whether the prose of the page is in a language whose stop words are known."""
+    prose = [b.text for b in blocks if not b.furniture and b.linked <= MAX_LINKED * len(b.text) and extent(b.text) >= SHORT]
+    words = WORD.findall(" ".join(prose).lower())
+    return any(sum(w in frequent for w in words) >= LEAST_FIT * len(words) for frequent in LANGUAGES)
+
+
+def judge_alone(block: Block, marked: bool, listed: bool = True) -> bool | None:
     """First pass: True for main text, False for boilerplate, None if undecided.
 
     ``marked`` tells that the page marks its article; text outside is then
-    boilerplate.
+    boilerplate.  If the page's language is not ``listed``, stop words tell nothing
+    and length and links decide.
     """
-    size = len(block.text)
+    size = extent(block.text)
     if block.furniture or (marked and not block.article):
         return False
-    if block.linked > MAX_LINKED * size:
+    if block.linked > MAX_LINKED * len(block.text):
         return False
     if size < SHORT:
         return None
@@ -222,6 +252,8 @@ def judge_alone(block: Block, marked: bool) -> bool | None:
     share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if share >= STOP_WORDS_HIGH or (size >= LONG and share >= FEW_STOP_WORDS):
         return True
+    if not listed and sum(map(len, words)) >= LEAST_LETTERS * len(block.text):
+        return True
     # Prose in a language without a word list still counts inside a marked article.
     return None if marked or share >= FEW_STOP_WORDS else False
 
@@ -254,7 +286,8 @@ def main_text(markup: str | None) -> str:
         return ""
     blocks = page_blocks(markup)
     marked = any(b.article and not b.furniture for b in blocks)
-    labels = settle_by_neighbours(blocks, [judge_alone(b, marked) for b in blocks], marked)
+    listed = marked or in_listed_language(blocks)
+    labels = settle_by_neighbours(blocks, [judge_alone(b, marked, listed) for b in blocks], marked)
     return "\n".join(b.text for b, keep in zip(blocks, labels) if keep)
 
 

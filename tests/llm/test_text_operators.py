@@ -38,6 +38,20 @@ def test_main_text_keeps_the_article_only():
     ]
 
 
+@pytest.mark.parametrize(
+    "prose",
+    [
+        "Вчера вечером жители города собрались на площади, чтобы обсудить новый мост через реку и его стоимость.",
+        "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, aby omówić nowy most przez rzekę i jego koszt.",
+        "Gisteravond kwamen bewoners van het dorp bijeen om over hun nieuwe brug te praten, want die wordt erg duur.",
+        "昨天晚上，市民聚集在广场上，讨论跨河新桥及其造价，市长回答了许多问题。",
+    ],
+)
+def test_main_text_in_any_language(prose):
+    page = f"<body><div><a href='/'>Home</a> <a href='/x'>News</a></div><div>{prose}</div><div>{prose}</div></body>"
+    assert main_text.main_text(page) == f"{prose}\n{prose}"
+
+
 @pytest.mark.parametrize(
     "page",
     [
