@@ -132,6 +132,21 @@ def test_licences_and_notices(spark, odd):
     assert all(r["licence"] is None and r["notices"] == [] for r in licence_scan.scan_licences(odd).collect())
 
 
+def test_licences_inside_longer_texts(spark):
+    story = " ".join(f"word{i}" for i in range(700))
+    texts = {name: f"{story}\n{text}\n{story}" for name, text in licence_scan.LICENCES.items()}
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    found = {r["name"]: r["licence"] and r["licence"]["licence"] for r in licence_scan.scan_licences(docs).collect()}
+    assert found == {name: name for name in texts} and {"Apache-2.0", "GPL-3.0-only", "MPL-2.0", "BSD-3-Clause"} <= set(found)
+
+
+def test_notices_inside_longer_lines(spark):
+    story = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(name, f"{story}\n{story} {text} {story}") for name, text in licence_scan.NOTICES.items()], "name string, text string")
+    for row in licence_scan.scan_licences(docs).collect():
+        assert [(n["line"], n["licence"]) for n in row["notices"]] == [(2, row["name"])]
+
+
 def _luhn(digits):
     values = [int(d) for d in digits[::-1]]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
