@@ -24,20 +24,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxaudit.llm.batches import chunks
 from rxaudit.llm.byte_bpe import SPLIT_PATTERN
 from rxaudit.sources.storage import saved
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
 SPACE = "▁"          # how a piece writes a space
-CHUNK_CHARS = 4_000_000   # characters of text aligned at a time
+CHUNK_BYTES = 4_000_000   # text aligned at a time
 LANE_TOKENS = 4096        # A tokens that one pair of pointers passes
 ALIGNMENT = "struct<a_ids:array<int>,b_ids:array<int>,a_cuts:array<int>,b_cuts:array<int>>"
 
@@ -131,14 +131,6 @@ def align_texts(texts: list[str | None], tokenisers: Tokenisers) -> pa.StructArr
     )
 
 
-def _chunks(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of a bounded amount of text; a longer text is one slice."""
-    lengths = pa.compute.utf8_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-    parts = np.cumsum(lengths.astype(np.int64)) // CHUNK_CHARS
-    edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(batch)]
-    return (batch.slice(i, j - i) for i, j in zip(edges, edges[1:]) if j > i)
-
-
 def align_documents(
     docs: DataFrame,
     ranks_path: str | None = None,
@@ -161,7 +153,7 @@ def align_documents(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenisers = load_tokenisers(*paths)
         for batch in batches:
-            for part in _chunks(batch, place):
+            for part in chunks(batch, place, CHUNK_BYTES):
                 column = align_texts(part.column(place).to_pylist(), tokenisers)
                 yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, output])
 
