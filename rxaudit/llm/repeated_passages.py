@@ -25,14 +25,17 @@ which anchors those are; it decides how the work is dealt, not what is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from rxaudit.llm.batches import chunks, flat_bytes
+from rxaudit.sources.storage import saved
 
 LEAST_BYTES = 50
 ANCHOR_BYTES = 16
@@ -43,6 +46,8 @@ LEAST_POPULAR = 50     # documents that have a popular anchor at least
 SLICE_BYTES = 2_000_000
 SEPARATOR = 0xFF       # no byte of UTF-8
 NO_KEY = (1 << 63) - 1  # rows without a key come after all others
+UNKNOWN, REPEATED, OPEN = 0, 1, 2
+RANGES = ArrayType(StructType([StructField("start", IntegerType()), StructField("stop", IntegerType())]))
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))  # odd multipliers
 
@@ -211,41 +216,62 @@ def popular_anchors(texts: DataFrame) -> np.ndarray:
     return np.sort(np.array([r["anchor"] for r in found.filter(F.col("n") > least).collect()], dtype=np.int64))
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, row, place) of each anchor in (row, text).
+def _around(place: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and stop of the piece with all strings around each anchor, in a text from ``begin`` to ``end``."""
+    return np.maximum(begin, place + ANCHOR_BYTES - LEAST_BYTES), np.minimum(end, place + LEAST_BYTES)
 
-    An anchor that several texts of a chunk have is known to repeat.  Its rows come
-    without the anchor, and one row without a place stands for all of them.
+
+def anchor_groups(texts: DataFrame, popular: np.ndarray) -> DataFrame:
+    """(row, place, open): the anchors of (row, doc, text) that may lie in a repeated string.
+
+    If all pieces with one anchor are equal, they are repeated as a whole in every document
+    but the first; those anchors are not ``open``.  Nor are pieces that equal one of an
+    earlier document of the same chunk, which is why a popular text sends few rows.  All
+    others are open: their pieces have to be compared.
     """
-    for batch in batches:
-        for part in chunks(batch, 1, SLICE_BYTES):
-            data, stops = flat_bytes(part.column(1))
-            place, value = anchors(data, stops)
-            text = np.searchsorted(stops, place, side="right")
-            order = np.argsort(value, kind="stable")  # texts stay in order under one value
-            first = np.flatnonzero(np.append(True, value[order[1:]] != value[order[:-1]]))[: len(order)]
-            last = np.append(first[1:], len(order)) - 1
-            several = text[order[first]] != text[order[last]]
-            known = np.zeros(len(place), dtype=bool)
-            known[order] = np.repeat(several, last - first + 1)
-            stand_in = value[order[first[several]]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.append(value, stand_in).view(np.int64), mask=np.append(known, np.zeros(len(stand_in), dtype=bool))),
-                    pa.array(np.append(part.column(0).to_numpy()[text], np.zeros(len(stand_in), dtype=np.int64))),
-                    pa.array(np.append(place - np.append(0, stops)[text], np.full(len(stand_in), -1)).astype(np.int32)),
-                ],
-                names=["anchor", "row", "place"],
-            )
-
-
-def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """(row, places): where each text of (row, text) has anchors that occur more than once."""
-    found = texts.select("row", "text").mapInArrow(_anchor_rows, "anchor long, row long, place int")
-    dealt = found.withColumn("dealt", F.coalesce("anchor", "row"))
-    n = F.count("anchor").over(Window.partitionBy("dealt"))
-    repeated = dealt.withColumn("n", n).filter("(anchor is null or n > 1) and place >= 0")
-    return repeated.groupBy("row").agg(F.collect_list("place").alias("places"))
+    common = texts.sparkSession.sparkContext.broadcast(popular)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, 2, SLICE_BYTES):
+                data, stops = flat_bytes(part.column(2))
+                begins = np.append(0, stops)[:-1]
+                place, value = anchors(data, stops)
+                text = np.searchsorted(stops, place, side="right")
+                start, stop = _around(place, begins[text], stops[text])
+                words, size = _words(data), stop - start
+                loads = (words[start + np.minimum(i, size - 8)] for i in range(0, 2 * LEAST_BYTES - ANCHOR_BYTES, 8))
+                digest = _hash(chain(loads, [value, (size << 8 | place - start).astype(np.uint64)]))
+                doc, row = part.column(1).to_numpy()[text], part.column(0).to_numpy()[text]
+                order = np.lexsort((doc, digest))
+                first = np.append(True, digest[order[1:]] != digest[order[:-1]])[: len(order)]
+                least = np.empty(len(order), dtype=np.int64)
+                least[order] = doc[order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]]
+                repeated = doc > least
+                open_ = ~repeated & np.isin(value.view(np.int64), common.value)
+                state = np.where(repeated, REPEATED, np.where(open_, OPEN, UNKNOWN))
+                # What is known already is spread over all tasks.
+                dealt = np.where(state == UNKNOWN, value.view(np.int64), row)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(dealt), pa.array(row), pa.array(doc), pa.array(digest.view(np.int64)),
+                        pa.array((place - begins[text]).astype(np.int32)), pa.array(state.astype(np.int8)),
+                    ],
+                    names=["anchor", "row", "doc", "digest", "place", "state"],
+                )
+
+    rows = texts.select("row", "doc", "text").mapInArrow(
+        found, "anchor long, row long, doc long, digest long, place int, state byte"
+    )
+    group = Window.partitionBy("anchor", "state")
+    equal = F.min("digest").over(group) == F.max("digest").over(group)
+    compared = rows.select(
+        "row", "place", "state", equal.alias("equal"), (F.col("doc") > F.min("doc").over(group)).alias("later")
+    )
+    known = F.col("state") != UNKNOWN
+    return compared.filter(known | ~F.col("equal") | F.col("later")).select(
+        "row", "place", F.when(known, F.col("state") == OPEN).otherwise(~F.col("equal")).alias("open")
+    )
 
 
 PIECE = "anchor long, row long, doc long, start int, stop int, piece binary"
@@ -275,7 +301,7 @@ def _earlier_has(pieces: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def cut_pieces(texts: DataFrame, popular: np.ndarray) -> DataFrame:
-    """The strings around each repeated anchor of (row, doc, text, places).
+    """The pieces around the open anchors of (row, doc, text, places).
 
     A piece that a smaller document of the same chunk has too is repeated as a whole: it
     comes without its bytes.
@@ -292,8 +318,7 @@ def cut_pieces(texts: DataFrame, popular: np.ndarray) -> DataFrame:
                 place = np.unique(part.column(3).flatten().to_numpy() + begins[text])
                 text = np.searchsorted(stops, place, side="right")
                 value = _hash_at(data, place, ANCHOR_BYTES)
-                start = np.maximum(begins[text], place + ANCHOR_BYTES - LEAST_BYTES)
-                stop = np.minimum(stops[text], place + LEAST_BYTES)
+                start, stop = _around(place, begins[text], stops[text])
                 for finer in (False, True):
                     pieces = _cut_out(raw, start, stop)
                     codes, least, _ = _earlier_has(pieces, doc[text])
@@ -383,6 +408,35 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats_in(pa.Table.from_batches(waiting))
 
 
+@F.arrow_udf(RANGES)
+def merged_ranges(lists: pa.Array) -> pa.Array:
+    """Each list's ranges in order, with touching ones joined."""
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    flat = lists.flatten()
+    owner = np.repeat(np.arange(len(lists), dtype=np.int64) << 32, sizes)
+    # Lists lie far apart on one line, so that all are merged at once.
+    start, stop = (np.sort(owner + flat.field(i).to_numpy()) for i in range(2))
+    # Sorted apart, a gap is where as many ranges have stopped as started.
+    gap = start[1:] > stop[:-1]
+    start, stop = start[np.append(True, gap)[: len(start)]], stop[np.append(gap, True)[: len(stop)]]
+    offsets = np.searchsorted(start, np.arange(len(lists) + 1, dtype=np.int64) << 32).astype(np.int32)
+    places = [pa.array((side & 0xFFFFFFFF).astype(np.int32)) for side in (start, stop)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(places, names=["start", "stop"]))
+
+
+@F.arrow_udf(BinaryType())
+def without_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """The bytes of each text outside its ranges; null where the text is."""
+    kept = []
+    for value, spans in zip(texts, ranges):
+        if value.is_valid:
+            data = value.as_py().encode()
+            start, stop = (spans.values.field(i).to_pylist() for i in range(2))
+            value = b"".join(data[a:b] for a, b in zip([0, *stop], [*start, len(data)]))
+        kept.append(value if isinstance(value, bytes) else None)
+    return pa.array(kept, pa.binary())
+
+
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", repeats: str = "repeats", output: str = "kept"
 ) -> DataFrame:
@@ -398,36 +452,26 @@ def remove_repeats(
         F.struct("*").alias("own"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"),
         F.col(text).alias("text"), F.xxhash64(key, text).alias("row"),
     )
-    places = repeated_anchors(named)
-    pieces = cut_pieces(named.select("row", "doc", "text").join(places, "row"), popular_anchors(named))
-    found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "row long, start int, stop int")
-    ranges = found.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-
-    @F.arrow_udf("struct<repeats:array<struct<start:int,stop:int>>,kept:binary>")
-    def taken_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = []
-        for value, spans in zip(texts, ranges):
-            if not spans.is_valid:
-                rows.append(None)
-                continue
-            data = value.cast(pa.binary()).as_py()
-            start, stop = (spans.values.field(i).to_numpy() for i in range(2))
-            order = np.argsort(start, kind="stable")
-            start, reach = start[order], np.maximum.accumulate(stop[order])
-            new = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
-            start, stop = start[new].tolist(), reach[np.append(new[1:], len(reach)) - 1].tolist()
-            kept = b"".join(data[a:b] for a, b in zip([0, *stop], [*start, len(data)]))
-            rows.append({"repeats": [{"start": a, "stop": b} for a, b in zip(start, stop)], "kept": kept})
-        return pa.array(rows, pa.struct([("repeats", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("kept", pa.binary())]))
-
-    joined = named.join(ranges, "row", "left")
-    # Only texts that lose something go through Python.
-    changed = joined.withColumn("cut", taken_out.asNondeterministic()(F.when(F.col("ranges").isNotNull(), F.col("text")), F.col("ranges")))
-    whole = F.coalesce("text", F.lit("")).cast("binary")
-    return changed.select(
+    popular = popular_anchors(named)
+    # Saved, so that its rows are not found twice and a lost executor repeats one step.
+    found = saved(anchor_groups(named, popular), "anchors")
+    places = found.filter("open").groupBy("row").agg(F.collect_list("place").alias("places"))
+    pieces = cut_pieces(named.select("row", "doc", "text").join(places, "row"), popular)
+    compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "row long, start int, stop int")
+    whole = found.filter("not open").select(
+        "row", F.greatest(F.lit(0), F.col("place") + ANCHOR_BYTES - LEAST_BYTES).alias("start"), (F.col("place") + LEAST_BYTES).alias("stop")
+    )
+    ranges = compared.union(whole).groupBy("row").agg(merged_ranges(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
+    ranges = saved(ranges, "repeats")
+    joined = named.select("own", "row").join(ranges, "row", "left")
+    value = F.col("own")[text]
+    # Only texts that lose something go through Python.  The last range may reach past the end.
+    kept = without_ranges(F.when(F.col("ranges").isNotNull(), value), F.col("ranges"))
+    ends = F.transform("ranges", lambda r: F.struct(r["start"].alias("start"), F.least(r["stop"], F.octet_length(value)).alias("stop")))
+    return joined.select(
         "own.*",
-        F.coalesce("cut.repeats", F.array().cast("array<struct<start:int,stop:int>>")).alias(repeats),
-        F.coalesce("cut.kept", whole).alias(output),
+        F.coalesce(ends, F.array().cast(RANGES)).alias(repeats),
+        F.coalesce(kept, F.coalesce(value, F.lit("")).cast("binary")).alias(output),
     )
 
 
