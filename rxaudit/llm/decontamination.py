@@ -25,6 +25,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W_]+")
 
-LEAST_WORDS = 8          # shorter items carry too little text to prove a leak
+LEAST_WORDS = 8          # shorter items have to occur word for word
 PASSAGE_WORDS = 64       # items are cut into passages of at most so many words
 BLOCK_PASSAGES = 20_000  # passages held against the documents at a time
 RANK = 128               # latent dimensions
@@ -41,7 +42,8 @@ ITERATIONS = 2
 LEAST_WEIGHT = 0.1       # of a word that all documents have
 STEPS = (8, 16, 32)      # words between windows, for passages of up to twice as many words
 WINDOW_STEPS = 3         # steps that a window covers
-WINDOWS = 256            # windows compared with the passages at a time
+WINDOWS = 4096           # windows compared with the passages at a time
+SEARCHED_CHARS = 1_000_000  # text searched at a time; a longer text is searched whole
 SEED_WORDS = 3
 LEAST_COSINE = 0.6
 LEAST_OVERLAP = 0.8      # share of a passage's words in the common subsequence
@@ -68,7 +70,7 @@ def passages_of(item: object, text: str | None, answer: str | None = None) -> li
     The answer, where none is given, is the last words of the run.
     """
     words = words_of(text)
-    if len(words) < LEAST_WORDS:
+    if len(words) < SEED_WORDS:
         return []
     count = math.ceil(len(words) / PASSAGE_WORDS)
     cuts = [len(words) * i // count for i in range(count + 1)]
@@ -143,8 +145,11 @@ def least_seeds(words: list[int]) -> int:
     """How many of the passage's three-word runs a copy has at least.
 
     Every word replaced or left out breaks up to three of them; a near-verbatim
-    copy has half of the longer runs, each of which starts with one.
+    copy has half of the longer runs, each of which starts with one.  Short items are
+    only found whole.
     """
+    if len(words) < LEAST_WORDS:
+        return len(words) - SEED_WORDS + 1
     lost = math.floor((1 - LEAST_OVERLAP) * len(words) + 1e-9)
     edited = len(words) - SEED_WORDS + 1 - SEED_WORDS * lost
     return max(1, min(edited, math.ceil(LEAST_RUNS * len(word_runs(words)))))
@@ -154,6 +159,30 @@ def word_runs(words: list[int]) -> set[tuple[int, ...]]:
     return {tuple(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)}
 
 
+class LaidOut:
+    """The words of several texts as one array of codes, -1 for unknown ones.
+
+    Each text begins at a multiple of the longest step and has room behind it, so that no
+    window reaches into the next one.
+    """
+
+    def __init__(self, texts: list[str | None], vocabulary: dict[str, int]) -> None:
+        words = [words_of(text) for text in texts]
+        self.lengths = np.array([len(own) for own in words], dtype=np.int64)
+        longest = STEPS[-1]
+        rooms = np.maximum(WINDOW_STEPS * longest, -(-(self.lengths + longest) // longest) * longest)
+        self.begins = np.cumsum(rooms) - rooms
+        self.ids = np.full(int(rooms.sum()), -1, dtype=np.int64)
+        for begin, own in zip(self.begins.tolist(), words):
+            self.ids[begin : begin + len(own)] = list(map(vocabulary.get, own, repeat(-1)))
+
+    def windows(self, step: int) -> np.ndarray:
+        """Where the windows of a step start that cover all texts with words."""
+        counts = np.where(self.lengths > 0, np.maximum(1, -(-(self.lengths - WINDOW_STEPS * step + step) // step)), 0)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(self.begins, counts) + within * step
+
+
 class LeakIndex:
     """One block of passages in its latent space, and their three-word runs."""
 
@@ -165,7 +194,9 @@ class LeakIndex:
         items: list[object],
         coded: list[tuple[list[int], list[int]]],  # words and answer of each passage
     ) -> None:
-        self.vocabulary, self.folded, self.items, self.coded = vocabulary, folded, items, coded
+        self.vocabulary, self.items, self.coded = vocabulary, items, coded
+        # Unknown words have code -1, which finds the last row.
+        self.folded = np.vstack([folded, np.zeros_like(folded[:1])])
         lengths = np.array([len(words) for words, _ in coded])
         self.steps = np.array(STEPS)[np.searchsorted(2 * np.array(STEPS), lengths)]
         self.members = {step: np.flatnonzero(self.steps == step) for step in STEPS}
@@ -177,72 +208,76 @@ class LeakIndex:
         self.owners = owners[order]
         self.runs, self.first, self.times = np.unique(np.concatenate(keys)[order], return_index=True, return_counts=True)
 
-    def near(self, ids: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(passage, first word, cosine) of every window near a passage in the latent space."""
-        known = np.flatnonzero(ids >= 0)
-        if not len(known):
-            return
-        sums = np.zeros((len(known) + 1, self.folded.shape[1]), dtype=np.float32)
-        np.cumsum(self.folded[ids[known]], axis=0, out=sums[1:])
+    def near(self, laid: LaidOut) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(passages, windows, cosines) of all windows near a passage in the latent space.
+
+        Sums of the words' vectors are made once for the shortest steps and added up for
+        the longer ones.
+        """
+        sums = np.zeros((len(laid.ids) // STEPS[0], self.folded.shape[1]), dtype=np.float32)
+        for i in range(STEPS[0]):
+            sums += self.folded[laid.ids[i :: STEPS[0]]]
         for step, members in self.members.items():
+            if step > STEPS[0]:
+                sums = sums[::2] + sums[1::2]
             if not len(members):
                 continue
-            size = WINDOW_STEPS * step
-            every = np.arange(0, max(1, len(ids) - size + step), step)
-            for at in range(0, len(every), WINDOWS):
-                starts = every[at : at + WINDOWS]
-                windows = sums[np.searchsorted(known, starts + size)] - sums[np.searchsorted(known, starts)]
-                norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-                cosines = (windows / norms[:, None]) @ self.vectors[step]
-                for window, member in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                    yield int(members[member]), int(starts[window]), float(cosines[window, member])
-
-    def seeded(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(passage, first word) of every window with enough of a passage's three-word runs."""
-        keys = run_keys(ids, len(self.vocabulary))
+            starts = laid.windows(step)
+            for at in range(0, len(starts), WINDOWS):
+                own = starts[at : at + WINDOWS]
+                windows = sum(sums[own // step + i] for i in range(WINDOW_STEPS))
+                norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)
+                cosines = (windows @ self.vectors[step]) / norms[:, None]
+                window, member = np.nonzero(cosines >= LEAST_COSINE)
+                yield members[member], own[window], cosines[window, member]
+
+    def seeded(self, laid: LaidOut) -> tuple[np.ndarray, np.ndarray]:
+        """(passages, windows) of all windows with enough of a passage's three-word runs."""
+        keys = run_keys(laid.ids, len(self.vocabulary))
         places = np.searchsorted(self.runs, keys)
         hits = np.flatnonzero(self.runs[np.minimum(places, len(self.runs) - 1)] == keys)
-        if not len(hits):
-            return
         times = self.times[places[hits]]
         # One row per hit and passage that has the run.
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         passages = self.owners[np.repeat(self.first[places[hits]], times) + nth]
         steps = self.steps[passages]
-        last = np.maximum(0, -(-(len(ids) - WINDOW_STEPS * steps) // steps))
+        hits = np.repeat(hits, times)
+        text = np.searchsorted(laid.begins, hits, side="right") - 1
+        last = np.maximum(0, -(-(laid.lengths[text] - WINDOW_STEPS * steps) // steps))
         # Windows are searched with half a step more on either side, so a word is in four of them.
-        newest = (np.repeat(hits, times) + steps // 2) // steps
+        newest = (hits - laid.begins[text] + steps // 2) // steps
         found = []
         for back in range(WINDOW_STEPS + 1):
             window = newest - back
             valid = (window >= 0) & (window <= last)
-            found.append(passages[valid] * (len(ids) + 1) + window[valid])
+            found.append((passages * len(laid.ids) + laid.begins[text] + window * steps)[valid])
         pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-        owners, windows = np.divmod(pairs, len(ids) + 1)
+        owners, windows = np.divmod(pairs, max(1, len(laid.ids)))
         enough = counts >= self.least[owners]
-        yield from zip(owners[enough].tolist(), (windows * self.steps[owners])[enough].tolist())
+        return owners[enough], windows[enough]
 
-    def cosine(self, ids: np.ndarray, passage: int, start: int) -> float:
-        """Cosine between one window and a passage."""
+    def cosine(self, ids: np.ndarray, passage: int) -> float:
+        """Cosine between the words of one window and a passage."""
         step = self.steps[passage]
-        window = ids[start : start + WINDOW_STEPS * step]
-        total = self.folded[window[window >= 0]].sum(axis=0)
+        total = self.folded[ids].sum(axis=0)
         own = self.vectors[step][:, np.searchsorted(self.members[step], passage)]
         return float(total @ own / max(np.linalg.norm(total), 1e-9))
 
-    def leaks(self, text: str | None) -> list[tuple[object, float, float]]:
-        """(item, cosine, overlap) of each item that the text leaks, best match each."""
-        get = self.vocabulary.get
-        ids = np.array([get(w, -1) for w in words_of(text)], dtype=np.int64)
-        if not len(ids):
-            return []
-        found: dict[object, tuple[float, float]] = {}
-        candidates: dict[tuple[int, int], float | None] = dict.fromkeys(self.seeded(ids))
-        candidates.update(((passage, start), cosine) for passage, start, cosine in self.near(ids))
+    def leaks(self, texts: list[str | None]) -> list[list[tuple[object, float, float]]]:
+        """(item, cosine, overlap) of each item that each text leaks, best match each."""
+        laid = LaidOut(texts, self.vocabulary)
+        candidates: dict[tuple[int, int], float | None] = dict.fromkeys(zip(*(side.tolist() for side in self.seeded(laid))))
+        for near in self.near(laid):
+            candidates.update(((passage, start), cosine) for passage, start, cosine in zip(*(side.tolist() for side in near)))
+        found: list[dict[object, tuple[float, float]]] = [{} for _ in texts]
         for (passage, start), cosine in candidates.items():
             words, answer = self.coded[passage]
             step = int(self.steps[passage])
-            window = ids[max(0, start - step // 2) : start + WINDOW_STEPS * step + step // 2].tolist()
+            text = int(np.searchsorted(laid.begins, start, side="right")) - 1
+            begin = int(laid.begins[text])
+            end = begin + int(laid.lengths[text])
+            ids = laid.ids[max(begin, start - step // 2) : min(end, start + WINDOW_STEPS * step + step // 2)]
+            window = ids.tolist()
             # Words in common bound the subsequence from above.
             present = set(window)
             if sum(w in present for w in words) < LEAST_OVERLAP * len(words):
@@ -250,12 +285,16 @@ class LeakIndex:
             overlap = common_subsequence(words, window) / len(words)
             if overlap < LEAST_OVERLAP:
                 continue
-            if not self._verbatim(words, window) and common_subsequence(answer, window) < LEAST_OVERLAP * len(answer):
+            short = len(words) < LEAST_WORDS
+            if short and not any(window[i : i + len(words)] == words for i in range(len(window))):
+                continue
+            if (short or not self._verbatim(words, window)) and common_subsequence(answer, window) < LEAST_OVERLAP * len(answer):
                 continue
             item = self.items[passage]
-            cosine = self.cosine(ids, passage, start) if cosine is None else cosine
-            found[item] = max(found.get(item, (0.0, 0.0)), (overlap, cosine))
-        return [(item, cosine, overlap) for item, (overlap, cosine) in sorted(found.items(), key=str)]
+            if cosine is None:
+                cosine = self.cosine(laid.ids[start : min(end, start + WINDOW_STEPS * step)], passage)
+            found[text][item] = max(found[text].get(item, (0.0, 0.0)), (overlap, cosine))
+        return [[(item, cosine, overlap) for item, (overlap, cosine) in sorted(own.items(), key=str)] for own in found]
 
     @staticmethod
     def _verbatim(words: list[int], window: list[int]) -> bool:
@@ -290,7 +329,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", output
 
     ``benchmark`` has item_id, text and, if known, answer.  ``output`` is an array of
     (item_id, cosine, overlap), empty for clean, empty and null texts.  Items that
-    are null or shorter than ``LEAST_WORDS`` words are never reported; of repeated
+    are null or have fewer than ``SEED_WORDS`` words are never reported, and those under
+    ``LEAST_WORDS`` only where they occur word for word, with their answer near; of repeated
     items each id is reported once.  An existing column ``output`` is replaced.
     """
     answer = "answer" if "answer" in benchmark.columns else F.lit(None).cast("string").alias("answer")
@@ -307,7 +347,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", output
 
         @F.pandas_udf(from_schema)
         def leaks(texts: pd.Series) -> pd.Series:
-            return pd.Series([index.value.leaks(t) for t in texts], dtype=object)
+            sizes = texts.str.len().fillna(0).cumsum() // SEARCHED_CHARS
+            parts = (index.value.leaks(part.tolist()) for _, part in texts.groupby(sizes))
+            return pd.Series([found for part in parts for found in part], dtype=object)
 
         # Marked so that a filter on the result does not search every text twice.
         return found.withColumn(output, F.concat(output, leaks.asNondeterministic()(F.col(text))))

@@ -86,6 +86,15 @@ def test_short_and_long_passages_are_found_among_thousands(spark):
     assert missed == []
 
 
+def test_short_items_are_found_word_for_word_with_their_answer(spark):
+    filler = " ".join(f"w{i}" for i in range(100))
+    texts = ["who wrote the old hymn", f"{filler} Who wrote the old hymn? It was Ada. {filler}", f"who wrote an old hymn Ada {filler}", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[0], "Ada"), (2, texts[0], None), (3, "old hymn", None)], "item_id long, text string, answer string")
+    leaks = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in decontamination.find_leaks(docs, items).collect()}
+    assert leaks == {0: [2], 1: [1, 2], 2: [], 3: []}
+
+
 @given(st.lists(st.integers(0, 3), max_size=9), st.lists(st.integers(-1, 3), max_size=12))
 def test_common_subsequence(a, b):
     table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
