@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.config import DEFAULT_AS_OF
-from rxaudit.plans import booking_state, history, identity, quality, reports, risk, weekly
+from rxaudit.plans import booking_state, history, identity, indicator, quality, reports, risk, weekly
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources import cells, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
@@ -222,6 +222,19 @@ def shortfall_by_cause(spark, data_dir) -> DataFrame:
     return history.shortfall_by_cause(_history(spark, data_dir, **LEAN))
 
 
+def misspelt_patient_matches(spark, data_dir) -> DataFrame:
+    """Unbooked prescriptions and same-day bookings whose names are one edit apart."""
+    return history.misspelt_patient_matches(_history(spark, data_dir, **LEAN))
+
+
+def monthly_rating_indicator(spark, data_dir) -> DataFrame:
+    """Share of prescriptions issued through the cabinets per month, with rating points."""
+    feeds = Feeds(spark, data_dir)
+    return indicator.monthly_rating_indicator(
+        feeds.bookings, feeds.prescriptions, feeds.cabinets, _unit_hierarchy(feeds.unit_manifest)
+    )
+
+
 def unbooked_history(spark, data_dir) -> DataFrame:
     """The unbooked-prescription worklist of every export run."""
     return history.unbooked_history(_history(spark, data_dir, **WITH_SNILS))

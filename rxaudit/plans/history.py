@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxaudit.config import STATUS_NO_SHOW
-from rxaudit.functions import closed_end, period_start
+from rxaudit.functions import closed_end, forgiving_name, period_start
 from rxaudit.operators.matching import valid_bookings
+from rxaudit.operators.similar_names import close_names
 from rxaudit.plans import reports
 from rxaudit.plans.run import Reconciliation
 
@@ -133,6 +134,33 @@ def shortfall_by_cause(rec: Reconciliation) -> DataFrame:
     )
 
 
+def misspelt_patient_matches(rec: Reconciliation) -> DataFrame:
+    """Unbooked patient-days with a valid booking that day under nearly the same name.
+
+    Names are compared once per day, however many runs cover it.  ``edits`` is 0 where
+    only letter case, ё or spacing differ, else 1.  Pairs may be two real people.
+    """
+    normal = lambda key: forgiving_name(F.col(key))
+    lost = (
+        reports.closed_prescriptions(rec)
+        .filter(~F.col("compliant"))
+        .select("as_of", "issue_date", F.col("patient_key").alias("prescription_key"))
+        .distinct()
+        .withColumn("prescribed_as", normal("prescription_key"))
+    )
+    booked = valid_bookings(rec.bookings).select(
+        "as_of", F.col("booking_date").alias("issue_date"), F.col("patient_key").alias("booking_key")
+    ).withColumn("booked_as", normal("booking_key"))
+    names = close_names(lost, booked, ["issue_date"], "prescribed_as", "booked_as")
+    return (
+        lost.join(names, ["issue_date", "prescribed_as"])
+        .join(booked, ["as_of", "issue_date", "booked_as"])
+        .groupBy("issue_date", "prescription_key", "booking_key", "edits")
+        .agg(F.count_distinct("as_of").alias("n_runs"))
+        .select("issue_date", "prescription_key", "booking_key", "edits", "n_runs")
+    )
+
+
 def patients_repeatedly_unbooked(unbooked: DataFrame, min_days: int = 3) -> DataFrame:
     """Patients on worklists on at least ``min_days`` distinct issue days."""
     return (
