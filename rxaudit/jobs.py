@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxaudit.config import DEFAULT_AS_OF
 from rxaudit.plans import booking_state, history, identity, indicator, quality, reports, risk, weekly
 from rxaudit.plans.run import Reconciliation
-from rxaudit.sources import cells, register, workbooks
+from rxaudit.sources import cells, raw_exports, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
 from rxaudit.sources.storage import new_output, output_path, read_table_as, write_table
 from rxaudit.sources.tables import Feeds
@@ -442,6 +442,18 @@ def weekly_reconciliation_run(
     return weekly.run_weekly(spark, data_dir, as_of, out_root)
 
 
+def reports_from_raw_exports(
+    spark, exports: str, manifest: str, as_of=DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """From a folder of export workbooks and a JSON manifest to the four report workbooks.
+
+    Returns every sheet row of the published workbooks.
+    """
+    out_root = output or output_path(spark, "weekly_from_exports")
+    weekly.publish_reports(spark, raw_exports.read_exports(spark, exports, manifest, as_of), as_of, out_root)
+    return weekly.published_cells(spark, out_root, as_of)
+
+
 def reconciliation_rerun_after_stop(
     spark, data_dir, as_of=DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:

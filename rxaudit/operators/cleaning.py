@@ -61,9 +61,17 @@ def in_scope_cabinets(cabinets: DataFrame) -> DataFrame:
     return cabinets.filter(F.col("in_scope")).select("cabinet_id")
 
 
+def of_cabinets(bookings: DataFrame, cabinets: DataFrame | None) -> DataFrame:
+    """Bookings of the offices in scope; all of them if no offices are given."""
+    if cabinets is None:
+        return bookings
+    named = bookings.withColumn("cabinet_id", cabinet_id_of_file(F.col("source_file")))
+    return named.join(in_scope_cabinets(cabinets), "cabinet_id", "left_semi")
+
+
 def booking_rows(
     bookings: DataFrame,
-    cabinets: DataFrame,
+    cabinets: DataFrame | None,
     as_of=None,
     key_fn: KeyFn = booking_person_key,
     captions: Sequence[str] = SUMMARY_CAPTIONS,
@@ -74,9 +82,7 @@ def booking_rows(
     status, source_file, row_no.
     """
     rows = (
-        scope_runs(bookings, as_of)
-        .withColumn("cabinet_id", cabinet_id_of_file(F.col("source_file")))
-        .join(in_scope_cabinets(cabinets), "cabinet_id", "left_semi")
+        of_cabinets(scope_runs(bookings, as_of), cabinets)
         .filter(~is_summary_row(F.col("branch"), captions))
         .withColumn("patient_key", key_fn(F.col("patient_raw")))
         .withColumn("appointment_ts", parse_cell_timestamp(F.col("appointment_time")))

@@ -16,6 +16,7 @@ from rxaudit.operators.matching import valid_bookings
 from rxaudit.operators.similar_names import close_names
 from rxaudit.plans import reports
 from rxaudit.plans.run import Reconciliation
+from rxaudit.sources.storage import saved
 
 
 def reporting_periods(bookings: DataFrame, prescriptions: DataFrame) -> DataFrame:
@@ -141,16 +142,21 @@ def misspelt_patient_matches(rec: Reconciliation) -> DataFrame:
     only letter case, ё or spacing differ, else 1.  Pairs may be two real people.
     """
     normal = lambda key: forgiving_name(F.col(key))
-    lost = (
+    # Both sides are stored: their names are compared first, then their runs counted.
+    lost = saved(
         reports.closed_prescriptions(rec)
         .filter(~F.col("compliant"))
         .select("as_of", "issue_date", F.col("patient_key").alias("prescription_key"))
         .distinct()
-        .withColumn("prescribed_as", normal("prescription_key"))
+        .withColumn("prescribed_as", normal("prescription_key")),
+        "unbooked-names",
+    )
+    booked = saved(
+        valid_bookings(rec.bookings)
+        .select("as_of", F.col("booking_date").alias("issue_date"), F.col("patient_key").alias("booking_key"))
+        .withColumn("booked_as", normal("booking_key")),
+        "booked-names",
     )
-    booked = valid_bookings(rec.bookings).select(
-        "as_of", F.col("booking_date").alias("issue_date"), F.col("patient_key").alias("booking_key")
-    ).withColumn("booked_as", normal("booking_key"))
     names = close_names(lost, booked, ["issue_date"], "prescribed_as", "booked_as")
     return (
         lost.join(names, ["issue_date", "prescribed_as"])

@@ -73,9 +73,12 @@ class Feeds:
 
 @dataclass(frozen=True)
 class Frames:
-    """The same tables as ``Feeds``, given as DataFrames (e.g. landed by a stream)."""
+    """The same tables as ``Feeds``, given as DataFrames (e.g. landed by a stream).
+
+    Without ``cabinets``, the bookings of all offices count.
+    """
 
     bookings: DataFrame
     prescriptions: DataFrame
-    cabinets: DataFrame
+    cabinets: DataFrame | None
     unit_manifest: DataFrame
