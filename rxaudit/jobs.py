@@ -6,10 +6,13 @@ report without the run key; history jobs cover every export run at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxaudit.config import DEFAULT_AS_OF
+from rxaudit.functions import as_date
 from rxaudit.plans import booking_state, history, identity, indicator, quality, reports, risk, weekly
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources import cells, raw_exports, register, workbooks
@@ -341,9 +344,17 @@ def approx_entry_lag_quantiles(spark, data_dir) -> DataFrame:
     )
 
 
-def booking_status_upsert(spark, data_dir) -> DataFrame:
-    """Current state of every booking over all export runs."""
-    return booking_state.current_bookings(Feeds(spark, data_dir).bookings)
+def booking_status_upsert(spark, data_dir, as_of=None, table: str | None = None) -> DataFrame:
+    """Merge the run ``as_of``, or all runs, into the stored booking table; return its current state.
+
+    The table is a new one unless ``table`` names it.  Merging a run again changes nothing.
+    """
+    bookings = Feeds(spark, data_dir).bookings
+    path = table or new_output(spark, "booking_table")
+    if as_of is not None:
+        bookings = bookings.filter(F.col("export_date") == as_date(as_of))
+    booking_state.merge_bookings(bookings, path, uuid.uuid4().hex)
+    return booking_state.stored_bookings(spark, path)
 
 
 def booking_lead_time(spark, data_dir) -> DataFrame:

@@ -9,17 +9,14 @@ depend on the order runs are merged in and re-merging a file changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxaudit.config import SUMMARY_CAPTIONS
-from rxaudit.functions import cabinet_id_of_file, is_summary_row, parse_cell_timestamp
+from rxaudit.config import STATUS_NO_SHOW, SUMMARY_CAPTIONS
+from rxaudit.functions import cabinet_id_of_file, is_summary_row, parse_cell_date, parse_cell_timestamp
+from rxaudit.sources.keyed_table import merge_into, read_keyed
 
 BOOKING_ID = ["cabinet_id", "patient_raw", "appointment_time"]
-STATE_DDL = (
-    "cabinet_id string, patient_raw string, appointment_time string, status string, "
-    "source_file string, row_no long, exported_at timestamp_ntz, n_exports long"
-)
 
 
 def identified_bookings(bookings: DataFrame, captions=SUMMARY_CAPTIONS) -> DataFrame:
@@ -101,44 +98,47 @@ def status_corrections(bookings: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Merge newly arrived booking rows into a current-state table.
+# A stored booking: the row of its latest export, and the files that hold it.
+BOOKING_TABLE_DDL = (
+    "cabinet_id string, patient_raw string, appointment_time string, "
+    "latest struct<exported_at: timestamp_ntz, source_file: string, row_no: bigint, status: string, export_date: date>, "
+    "source_files array<string>"
+)
 
-    ``current`` has the columns of the state table plus ``source_files``, the
-    files already counted per booking; merging a batch a second time, or in a
-    different order, gives the same table.
-    """
-    incoming = (
-        identified_bookings(batch_rows)
-        .groupBy(*BOOKING_ID)
-        .agg(
-            F.max(F.struct("exported_at", "source_file", "row_no", "status")).alias("latest"),
-            F.collect_set("source_file").alias("source_files"),
-        )
-    )
-    existing = current.select(
+
+def merge_bookings(bookings: DataFrame, table: str, merge_id: object) -> None:
+    """Merge export rows into the stored booking table, in any order and any number of times."""
+    rows = identified_bookings(bookings).select(
         *BOOKING_ID,
-        F.struct("exported_at", "source_file", "row_no", "status").alias("latest"),
-        "source_files",
+        F.struct("exported_at", "source_file", "row_no", "status", "export_date").alias("latest"),
+        F.array("source_file").alias("source_files"),
     )
-    merged = (
-        existing.unionByName(incoming)
-        .groupBy(*BOOKING_ID)
-        .agg(
-            F.max("latest").alias("latest"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_files")))).alias(
-                "source_files"
-            ),
-        )
-    )
-    return merged.select(
-        *BOOKING_ID,
-        F.col("latest.status").alias("status"),
-        F.col("latest.source_file").alias("source_file"),
-        F.col("latest.row_no").alias("row_no"),
-        F.col("latest.exported_at").alias("exported_at"),
+    merge_into(rows, table, BOOKING_ID, _one_per_booking, merge_id)
+
+
+def _one_per_booking(rows: DataFrame) -> DataFrame:
+    # A booking is in the few files whose period holds it, and in corrections.
+    files = F.array_sort(F.array_distinct(F.flatten(F.collect_set("source_files"))))
+    return rows.groupBy(*BOOKING_ID).agg(F.max("latest").alias("latest"), files.alias("source_files"))
+
+
+def stored_bookings(spark: SparkSession, table: str) -> DataFrame:
+    """Current state of every booking in the stored table."""
+    return read_keyed(spark, table, BOOKING_TABLE_DDL).select(
+        *BOOKING_ID, "latest.status", "latest.source_file", "latest.row_no", "latest.exported_at",
         F.size("source_files").cast("long").alias("n_exports"),
-        "source_files",
+    )
+
+
+def stored_daily_no_shows(spark: SparkSession, table: str) -> DataFrame:
+    """Bookings and past no-shows per cabinet and visit day, by each booking's latest mark."""
+    no_show = (F.col("latest.status") == STATUS_NO_SHOW) & (F.col("visit_date") < F.col("latest.export_date"))
+    return (
+        read_keyed(spark, table, BOOKING_TABLE_DDL)
+        .withColumn("visit_date", parse_cell_date(F.col("appointment_time")))
+        .filter(F.col("visit_date").isNotNull())
+        .groupBy("cabinet_id", "visit_date")
+        .agg(F.count(F.lit(1)).alias("n_bookings"), F.count_if(no_show).alias("n_no_shows"))
     )
 
 

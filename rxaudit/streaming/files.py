@@ -4,7 +4,7 @@ Export files land in a folder as they are produced; Structured Streaming's
 file source picks them up in arrival order and records its progress in the
 query's checkpoint, so a restarted job resumes after the last committed batch.
 
-Every sink here is idempotent per micro-batch: a batch writes only into
+The sink here is idempotent per micro-batch: a batch writes only into
 folders named by its batch id, replacing them, so a batch that is replayed
 after a failure rewrites the same rows instead of adding them twice.
 """
@@ -26,6 +26,8 @@ PRESCRIPTIONS_DDL = (
     "serial_no string, issue_date string, doctor_name string, snils string, "
     "patient_name string, category_code string, address string, drug string, quantity double"
 )
+
+
 def file_stream(
     spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -76,9 +78,8 @@ def append_once(
 ) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function appending rows whose key was never landed.
 
-    Rows are de-duplicated within the batch and against earlier batches (only
-    the export runs present in the batch are read back, by partition pruning
-    on ``export_date``).  The batch writes into ``batch_id=<id>`` partitions
+    Rows are de-duplicated within the batch and against earlier batches; of those
+    only the partitions of the export runs in the batch are read back.  The batch writes into ``batch_id=<id>`` partitions
     with dynamic overwrite, so a replayed batch replaces its own output.
     """
 
@@ -88,13 +89,10 @@ def append_once(
         rows = rows.dropDuplicates(list(keys))
         landed = read_or_none(spark, path, ddl + ", batch_id long")
         if landed is not None:
-            runs = rows.select("export_date").distinct()
-            earlier = (
-                landed.filter(F.col("batch_id") < batch_id)
-                .join(runs, "export_date", "left_semi")
-                .select(*keys)
-            )
-            rows = rows.join(earlier, list(keys), "left_anti")
+            # A batch holds a few runs; as literals they prune the partitions.
+            runs = [row["export_date"] for row in batch.select("export_date").distinct().collect()]
+            earlier = landed.filter((F.col("batch_id") < batch_id) & F.col("export_date").isin(runs))
+            rows = rows.join(earlier.select(*keys), list(keys), "left_anti")
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -113,131 +111,3 @@ def read_landed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if landed is None:
         return spark.createDataFrame([], ddl)
     return landed.select(*names)
-
-
-def upsert_log(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function recording each batch's new versions of rows.
-
-    The current table is the latest version per key (``read_upserts``); rows
-    with ``_deleted`` true withdraw their key.
-    """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return on_batch
-
-
-def read_upserts(spark: SparkSession, path: str, ddl: str, keys: Sequence[str]) -> DataFrame:
-    """Latest version of every key in an upsert log, without withdrawn keys.
-
-    When ``compact_upserts`` has run, the newest snapshot stands for all
-    batches up to its batch id and only later batch partitions are read.
-    """
-    return _latest_versions(spark, path, ddl, keys)
-
-
-def _latest_versions(
-    spark: SparkSession, path: str, ddl: str, keys: Sequence[str], upto: int | None = None
-) -> DataFrame:
-    names = spark.createDataFrame([], ddl).columns
-    log = read_or_none(spark, path, ddl + ", batch_id long")
-    snapshot = latest_snapshot(path, upto)
-    parts = []
-    if snapshot is not None:
-        base, folder = snapshot
-        kept = spark.read.schema(ddl).parquet(folder)
-        if "_deleted" in kept.columns:
-            kept = kept.withColumn("_deleted", F.lit(False))
-        parts.append(kept.withColumn("batch_id", F.lit(base).cast("long")))
-    if log is not None:
-        if snapshot is not None:
-            log = log.filter(F.col("batch_id") > snapshot[0])
-        if upto is not None:
-            log = log.filter(F.col("batch_id") <= upto)
-        parts.append(log)
-    if not parts:
-        return spark.createDataFrame([], ddl).drop("_deleted")
-    versions = parts[0]
-    for part in parts[1:]:
-        versions = versions.unionByName(part)
-    values = [c for c in names if c not in keys and c != "_deleted"]
-    has_delete = "_deleted" in versions.columns
-    payload = F.struct(*values, *(["_deleted"] if has_delete else []))
-    latest = versions.groupBy(*keys).agg(F.max_by(payload, "batch_id").alias("v"))
-    if has_delete:
-        latest = latest.filter(~F.coalesce(F.col("v._deleted"), F.lit(False)))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(
-        *[c for c in names if c != "_deleted"]
-    )
-
-
-def _snapshot_root(path: str) -> str:
-    return path.rstrip("/") + "_snapshots"
-
-
-def latest_snapshot(path: str, upto: int | None = None) -> tuple[int, str] | None:
-    """(batch id, folder) of the newest complete snapshot of an upsert log.
-
-    A snapshot counts once its writer committed it (``_SUCCESS`` present);
-    with ``upto``, only snapshots of batches up to that id are considered.
-    """
-    from pyarrow import fs as pafs
-
-    filesystem, root = _filesystem(_snapshot_root(path))
-    try:
-        entries = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    except (FileNotFoundError, OSError):
-        return None
-    found = []
-    for entry in entries:
-        name = entry.base_name
-        if entry.type != pafs.FileType.Directory or not name.startswith("upto="):
-            continue
-        batch = int(name[len("upto="):])
-        if upto is not None and batch > upto:
-            continue
-        if filesystem.get_file_info(f"{entry.path}/_SUCCESS").type == pafs.FileType.File:
-            found.append(batch)
-    if not found:
-        return None
-    base = max(found)
-    return base, f"{_snapshot_root(path)}/upto={base}"
-
-
-def compact_upserts(spark: SparkSession, path: str, ddl: str, keys: Sequence[str]) -> int | None:
-    """Write the current table of an upsert log as a snapshot; return its batch id.
-
-    The snapshot folder is new (named by the last batch it covers) and the
-    log itself is left as it is, so a batch replayed by the stream still
-    writes only its own partition and readers never see a partial state.
-    Run it between micro-batches or on a schedule; reads after it scan the
-    snapshot and the batches that followed, not the whole history.
-    """
-    log = read_or_none(spark, path, ddl + ", batch_id long")
-    if log is None:
-        return None
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    current = _latest_versions(spark, path, ddl, keys, upto)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={upto}")
-    return int(upto)
-
-
-def _filesystem(uri: str):
-    from urllib.parse import urlparse
-
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), urlparse(uri).path
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)

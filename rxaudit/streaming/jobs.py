@@ -2,12 +2,8 @@
 
 * Landing jobs append each (source_file, row_no) once, whatever is
   re-delivered or replayed.
-* Current-state jobs keep their state in Spark's state store (streaming
-  aggregation keyed finely enough, per booking or per sheet row, that no hot
-  file or day lands in one state value), publish changed keys to an upsert
-  log, and roll the log up to the published grain when it is read; with
-  ``compact`` a run ends by snapshotting the log, so later reads skip the
-  batches the snapshot covers.
+* Current-state jobs merge each batch into a stored table, of which only the
+  touched parts are rewritten; the streaming query itself keeps no state.
 * Per-run jobs land both feeds and recompute only the export runs touched by
   a micro-batch, replacing those runs' partitions of the result, which both
   adds new rows and withdraws rows a later file cleared.
@@ -18,44 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxaudit.config import STATUS_NO_SHOW
-from rxaudit.functions import parse_cell_date
 from rxaudit.plans import reports
-from rxaudit.plans.booking_state import BOOKING_ID, STATE_DDL, identified_bookings
+from rxaudit.plans.booking_state import merge_bookings, stored_bookings, stored_daily_no_shows
 from rxaudit.plans.run import Reconciliation
+from rxaudit.sources.keyed_table import merge_into, read_keyed
 from rxaudit.sources.manifest import tag_units, unit_hierarchy
 from rxaudit.sources.tables import Frames
 from rxaudit.streaming.files import (
     BOOKINGS_DDL,
     PRESCRIPTIONS_DDL,
     append_once,
-    compact_upserts,
     file_stream,
     read_landed,
     read_or_none,
-    read_upserts,
     run_until_caught_up,
-    upsert_log,
 )
 
 ROW_KEY = ["source_file", "row_no"]
 LANDED_PRESCRIPTIONS_DDL = "department string, unit string, " + PRESCRIPTIONS_DDL
-BOOKING_FILE_DDL = (
-    "cabinet_id string, patient_raw string, appointment_time string, source_file string, "
-    "status string, row_no long, exported_at timestamp_ntz"
-)
-BOOKING_MARK_DDL = (
-    "cabinet_id string, patient_raw string, appointment_time string, visit_date date, "
-    "status string, export_date date"
-)
-FILE_ROW_DDL = (
+SHEET_ROW_DDL = (
     "table string, source_file string, row_no long, export_date date, "
     "exported_at timestamp_ntz, n long"
 )
-FILE_MONITOR_DDL = (
-    "table string, source_file string, export_date date, exported_at timestamp_ntz, "
-    "n_rows long, n_distinct long"
-)
 BACKFILL_DDL = "as_of date, unit string, total long, compliant long, pct long"
 ALERTS_DDL = (
     "as_of date, department string, unit string, issue_date date, snils string, patient_key string"
@@ -106,84 +86,34 @@ def land_prescriptions(
 # ---------------------------------------------------------------- current state
 
 
+def _merge_bookings(spark: SparkSession, arrivals: str, table: str, checkpoint: str, max_files: int | None) -> None:
+    stream = file_stream(spark, arrivals, BOOKINGS_DDL, max_files)
+    run_until_caught_up(stream, lambda batch, batch_id: merge_bookings(batch, table, batch_id), checkpoint)
+
+
 def booking_status(
-    spark: SparkSession,
-    arrivals: str,
-    out: str,
-    checkpoint: str,
-    max_files: int | None = None,
-    compact: bool = False,
+    spark: SparkSession, arrivals: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Current state of every booking, updated as export files arrive.
-
-    The state store keeps one entry per booking and file, the file's winning
-    row (latest export, then greater row), spread by hash however many files
-    hold one booking; each batch emits the entries it changed to an upsert
-    log.  The current-state table is that log rolled up per booking: the
-    winning row over its files and the number of files.
-    """
-    rows = identified_bookings(file_stream(spark, arrivals, BOOKINGS_DDL, max_files))
-    keys = [*BOOKING_ID, "source_file"]
-    per_file = rows.groupBy(*keys).agg(
-        F.max(F.struct("exported_at", "row_no", "status")).alias("latest")
-    ).select(*keys, "latest.status", "latest.row_no", "latest.exported_at")
-    run_until_caught_up(per_file, upsert_log(out, keys), checkpoint, output_mode="update")
-    if compact:
-        compact_upserts(spark, out, BOOKING_FILE_DDL, keys)
-    latest = F.max(F.struct("exported_at", "source_file", "row_no", "status"))
-    return (
-        read_upserts(spark, out, BOOKING_FILE_DDL, keys)
-        .groupBy(*BOOKING_ID)
-        .agg(latest.alias("latest"), F.count(F.lit(1)).alias("n_exports"))
-        .select(
-            *BOOKING_ID,
-            F.col("latest.status").alias("status"),
-            F.col("latest.source_file").alias("source_file"),
-            F.col("latest.row_no").alias("row_no"),
-            F.col("latest.exported_at").alias("exported_at"),
-            "n_exports",
-        )
-        .select(*spark.createDataFrame([], STATE_DDL).columns)
-    )
+    """Merge arriving export files into the stored booking table; return its current state."""
+    _merge_bookings(spark, arrivals, table, checkpoint, max_files)
+    return stored_bookings(spark, table)
 
 
 def daily_no_shows(
-    spark: SparkSession,
-    arrivals: str,
-    out: str,
-    checkpoint: str,
-    max_files: int | None = None,
-    compact: bool = False,
+    spark: SparkSession, arrivals: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Past no-shows per cabinet and visit day, following every later mark.
 
-    The state store keeps each booking's current row (a max over its rows,
-    so a later file replaces an earlier mark), one entry per booking spread
-    by hash; each batch emits the bookings it changed to an upsert log.
-    Counts per cabinet and day are the log rolled up when read, so a file
-    that marks a no-show as attended lowers the count, and no cabinet-day is
-    gathered into one state value.
+    The counts are those of the stored booking table, so a file that marks a no-show as
+    attended lowers them.
     """
-    rows = identified_bookings(file_stream(spark, arrivals, BOOKINGS_DDL, max_files))
-    keys = [*BOOKING_ID, "visit_date"]
-    current = (
-        rows.withColumn("visit_date", parse_cell_date(F.col("appointment_time")))
-        .filter(F.col("visit_date").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.max(F.struct("exported_at", "source_file", "row_no", "status", "export_date"))
-            .alias("latest")
-        )
-        .select(*keys, "latest.status", "latest.export_date")
-    )
-    run_until_caught_up(current, upsert_log(out, keys), checkpoint, output_mode="update")
-    if compact:
-        compact_upserts(spark, out, BOOKING_MARK_DDL, keys)
-    no_show = (F.col("status") == STATUS_NO_SHOW) & (F.col("visit_date") < F.col("export_date"))
-    return (
-        read_upserts(spark, out, BOOKING_MARK_DDL, keys)
-        .groupBy("cabinet_id", "visit_date")
-        .agg(F.count(F.lit(1)).alias("n_bookings"), F.count_if(no_show).alias("n_no_shows"))
+    _merge_bookings(spark, arrivals, table, checkpoint, max_files)
+    return stored_daily_no_shows(spark, table)
+
+
+def _one_per_sheet_row(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("table", *ROW_KEY).agg(
+        F.min("export_date").alias("export_date"), F.min("exported_at").alias("exported_at"), F.sum("n").alias("n")
     )
 
 
@@ -191,38 +121,28 @@ def export_file_monitor(
     spark: SparkSession,
     booking_arrivals: str,
     prescription_arrivals: str,
-    out: str,
+    table: str,
     checkpoint: str,
     max_files: int | None = None,
-    compact: bool = False,
 ) -> DataFrame:
     """Per arriving export file: run, export time, rows and distinct sheet rows.
 
-    The streaming state is kept per sheet row, (table, source_file, row_no)
-    with its delivery count, so it spreads over the state-store partitions by
-    hash however large one file is; the per-file table is rolled up from the
-    row log when it is read.
+    The stored table counts how often each sheet row was delivered, so that no file has to
+    fit a task, however large it is.
     """
 
-    def files_of(folder: str, ddl: str, table: str) -> DataFrame:
+    def files_of(folder: str, ddl: str, name: str) -> DataFrame:
         return file_stream(spark, folder, ddl, max_files).select(
-            F.lit(table).alias("table"), "source_file", "export_date", "exported_at", "row_no"
+            F.lit(name).alias("table"), *ROW_KEY, "export_date", "exported_at", F.lit(1).cast("long").alias("n")
         )
 
     rows = files_of(booking_arrivals, BOOKINGS_DDL, "bookings").unionByName(
         files_of(prescription_arrivals, PRESCRIPTIONS_DDL, "prescriptions")
     )
-    keys = ["table", "source_file", "row_no"]
-    per_row = rows.groupBy(*keys).agg(
-        F.min("export_date").alias("export_date"),
-        F.min("exported_at").alias("exported_at"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    run_until_caught_up(per_row, upsert_log(out, keys), checkpoint, output_mode="update")
-    if compact:
-        compact_upserts(spark, out, FILE_ROW_DDL, keys)
+    merge = lambda batch, batch_id: merge_into(batch, table, ["table", *ROW_KEY], _one_per_sheet_row, batch_id)
+    run_until_caught_up(rows, merge, checkpoint)
     return (
-        read_upserts(spark, out, FILE_ROW_DDL, keys)
+        read_keyed(spark, table, SHEET_ROW_DDL)
         .groupBy("table", "source_file")
         .agg(
             F.min("export_date").alias("export_date"),
@@ -230,7 +150,6 @@ def export_file_monitor(
             F.sum("n").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),
         )
-        .select(*spark.createDataFrame([], FILE_MONITOR_DDL).columns)
     )
 
 
