@@ -41,7 +41,7 @@ class SuffixTree:
     def __init__(self, symbols: list[int]) -> None:
         self.text = [*symbols, 0]
         self._grow()
-        self.order, places, depths = self._tour(reverse=False)
+        self.order, places, depths = self._tour()
         self.place = np.empty(len(self.text), dtype=np.int64)
         self.place[self.order] = places
         levels = [np.array(depths, dtype=np.int32)]
@@ -98,17 +98,15 @@ class SuffixTree:
             link[0] = 0
         self.children, self.start, self.stop = children, start, stop
 
-    def _tour(self, reverse: bool) -> tuple[list[int], list[int], list[int]]:
+    def _tour(self) -> tuple[list[int], list[int], list[int]]:
         """(leaves, places, depths): suffixes in order, their places in the tour, and the
-        depth of every stop.  An inner node is a stop between its children.  The end of
-        the text comes before every symbol, also where the order is reversed."""
+        depth of every stop.  An inner node is a stop between its children."""
         children, start, stop, size = self.children, self.start, self.stop, len(self.text)
-        key = (lambda pair: -pair[0] if pair[0] else -size - max(self.text)) if reverse else None
         leaves, places, depths = [], [], []
-        waiting = [(0, 0, False)]
+        waiting = [(0, 0)]
         while waiting:
-            node, depth, again = waiting.pop()
-            if again:
+            node, depth = waiting.pop()
+            if node < 0:
                 depths.append(depth)
                 continue
             depth += stop[node] - start[node]
@@ -118,11 +116,10 @@ class SuffixTree:
                 places.append(len(depths))
                 depths.append(depth)
                 continue
-            ordered = sorted(inner.items(), key=key, reverse=True)
-            for i, (_, child) in enumerate(ordered):
-                if i:
-                    waiting.append((node, depth, True))
-                waiting.append((child, depth, False))
+            for symbol in sorted(inner, reverse=True):
+                waiting.append((inner[symbol], depth))
+                waiting.append((-1, depth))
+            waiting.pop()
         return leaves, places, depths
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -136,28 +133,33 @@ class SuffixTree:
             found[of] = np.minimum(self.least[k][low[of]], self.least[k][high[of] + 1 - 2**k])
         return found
 
-    def lyndon_stops(self, reverse: bool) -> np.ndarray:
-        """Where the longest Lyndon word at each place ends: at the next smaller suffix."""
-        order = self._tour(reverse=True)[0] if reverse else self.order
-        rank = [0] * len(order)
-        for i, place in enumerate(order):
-            rank[place] = i
-        stops, open_places = [0] * len(order), []
-        for place, own in enumerate(rank):
-            while open_places and rank[open_places[-1]] > own:
-                stops[open_places.pop()] = place
-            open_places.append(place)
-        return np.array(stops[:-1], dtype=np.int64)
+    def lyndon_stops(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the longest Lyndon word at each place ends, in both orders of the symbols.
+
+        That is at the next smaller suffix, and with the order reversed at the next greater
+        one.  It is 0 where there is none: the word would reach past the end of the text.
+        """
+        rank = np.empty(len(self.order), dtype=np.int64)
+        rank[self.order] = np.arange(len(self.order))
+        both = []
+        for ranks in (rank.tolist(), (-rank).tolist()):
+            stops, open_places = [0] * len(ranks), []
+            for place, own in enumerate(ranks):
+                while open_places and ranks[open_places[-1]] > own:
+                    stops[open_places.pop()] = place
+                open_places.append(place)
+            both.append(np.array(stops[:-1], dtype=np.int64))
+        return both[0], both[1]
 
 
 def runs_in(symbols: list[int], least_words: int = LEAST_WORDS, least_periods: int = LEAST_PERIODS) -> set[Run]:
     """All runs of at least so many words and periods (two or more) in a list of symbols above 0."""
     size = len(symbols)
     forward, backward = SuffixTree(symbols), SuffixTree(symbols[::-1])
-    places = np.arange(size)
     found: set[Run] = set()
-    for reverse in (False, True):
-        stops = forward.lyndon_stops(reverse)
+    for stops in forward.lyndon_stops():
+        places = np.flatnonzero(stops)
+        stops = stops[places]
         period = stops - places
         start = places - backward.common(size - places, size - stops)
         length = stops + forward.common(places, stops) - start
