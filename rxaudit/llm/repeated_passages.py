@@ -41,7 +41,7 @@ LEAST_BYTES = 50
 ANCHOR_BYTES = 16
 ANCHORS = LEAST_BYTES - ANCHOR_BYTES + 1  # sequences in a string, of which one is its anchor
 SAMPLE_ROWS = 20_000   # documents in which popular anchors are looked for
-POPULAR = 0.005        # share of them that makes an anchor popular
+POPULAR = 0.02         # share of them that makes an anchor popular; one task compares what fewer have
 LEAST_POPULAR = 50     # documents that have a popular anchor at least
 SLICE_BYTES = 2_000_000
 SEPARATOR = 0xFF       # no byte of UTF-8

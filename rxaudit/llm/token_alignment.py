@@ -37,8 +37,8 @@ from rxaudit.sources.storage import saved
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
 SPACE = "▁"          # how a piece writes a space
-CHUNK_BYTES = 4_000_000   # text aligned at a time
-LANE_TOKENS = 4096        # A tokens that one pair of pointers passes
+CHUNK_BYTES = 1_000_000   # text aligned at a time
+LANE_TOKENS = 1024        # A tokens that one pair of pointers passes
 ALIGNMENT = "struct<a_ids:array<int>,b_ids:array<int>,a_cuts:array<int>,b_cuts:array<int>>"
 
 
@@ -131,6 +131,15 @@ def align_texts(texts: list[str | None], tokenisers: Tokenisers) -> pa.StructArr
     )
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], place: int, output: str, paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of bounded size, with the alignment of the texts in column ``place``."""
+    tokenisers = load_tokenisers(*paths)
+    for batch in batches:
+        for part in chunks(batch, place, CHUNK_BYTES):
+            column = align_texts(part.column(place).to_pylist(), tokenisers)
+            yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, output])
+
+
 def align_documents(
     docs: DataFrame,
     ranks_path: str | None = None,
@@ -150,14 +159,7 @@ def align_documents(
     place = kept.columns.index(text)
     added = docs.sparkSession.createDataFrame([], f"`{output}` {ALIGNMENT}").schema
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenisers = load_tokenisers(*paths)
-        for batch in batches:
-            for part in chunks(batch, place, CHUNK_BYTES):
-                column = align_texts(part.column(place).to_pylist(), tokenisers)
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, output])
-
-    return kept.mapInArrow(align, StructType([*kept.schema.fields, *added.fields]))
+    return kept.mapInArrow(lambda batches: _aligned(batches, place, output, paths), StructType([*kept.schema.fields, *added.fields]))
 
 
 def _flat(column: pa.StructArray, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -207,37 +209,45 @@ SUMMARY = (
 )
 
 
-def summarise_alignments(aligned: DataFrame, key: str, column: str = "alignment") -> DataFrame:
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``SUMMARY`` of the rows in batches of (row, text, alignment)."""
+    for batch in batches:
+        found = batch.column(2)
+        a_ids, a_rows = _flat(found, "a_ids")
+        b_ids, b_rows = _flat(found, "b_ids")
+        a_cuts, rows = _flat(found, "a_cuts")
+        b_cuts, _ = _flat(found, "b_cuts")
+        n_links = np.diff(rows)
+        row = np.repeat(np.arange(len(found)), n_links)
+        links = _pair(a_ids[a_cuts + a_rows[row] - 1], b_ids[b_cuts + b_rows[row] - 1])
+        links = links[np.lexsort((links, row))]
+        first = np.flatnonzero((np.diff(links, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+        distinct = np.bincount(row[first], minlength=len(found))
+        digests = [hashlib.sha256(t).hexdigest() if len(t) else "" for t in group_texts(found)]
+        offsets = np.concatenate([[0], np.cumsum(distinct)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0), pa.array(np.diff(a_rows)), pa.array(np.diff(b_rows)), pa.array(n_links), pa.array(n_links),
+                pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(links[first])),
+                _lists(np.diff(first, append=len(links)), distinct),
+            ],
+            names=["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
+        )
+
+
+def summarise_alignments(
+    docs: DataFrame, key: str, ranks_path: str | None = None, pieces_path: str | None = None, text: str = "text"
+) -> DataFrame:
     """Per row: numbers of tokens, groups and links, a digest of the groups, and how
-    often each pair of ids is linked (``pairs`` has A's id in the upper 32 bits)."""
+    often each pair of ids is linked (``pairs`` has A's id in the upper 32 bits).
 
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch.column(1)
-            a_ids, a_rows = _flat(found, "a_ids")
-            b_ids, b_rows = _flat(found, "b_ids")
-            a_cuts, rows = _flat(found, "a_cuts")
-            b_cuts, _ = _flat(found, "b_cuts")
-            n_links = np.diff(rows)
-            row = np.repeat(np.arange(len(found)), n_links)
-            links = _pair(a_ids[a_cuts + a_rows[row] - 1], b_ids[b_cuts + b_rows[row] - 1])
-            order = np.lexsort((links, row))
-            links = links[order]
-            first = np.flatnonzero((np.diff(links, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
-            distinct = np.bincount(row[first], minlength=len(found))
-            digests = [hashlib.sha256(t).hexdigest() if len(t) else "" for t in group_texts(found)]
-            offsets = np.concatenate([[0], np.cumsum(distinct)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array(np.diff(a_rows)), pa.array(np.diff(b_rows)), pa.array(n_links), pa.array(n_links),
-                    pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(links[first])),
-                    _lists(np.diff(first, append=len(links)), distinct),
-                ],
-                names=["row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
-            )
-
-    rows = aligned.select(F.col(key).alias("row"), F.col(column).alias("alignment"))
-    return rows.mapInArrow(summary, f"row {dict(rows.dtypes)['row']}, {SUMMARY}")
+    Texts are aligned as in ``align_documents``; the tokens don't leave the task.
+    """
+    paths = (ranks_path or default_paths()[0], pieces_path or default_paths()[1])
+    rows = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
+    return rows.mapInArrow(
+        lambda batches: _summaries(_aligned(batches, 1, "alignment", paths)), f"row {dict(rows.dtypes)['row']}, {SUMMARY}"
+    )
 
 
 def link_counts(summaries: DataFrame) -> DataFrame:
@@ -255,7 +265,7 @@ def link_counts(summaries: DataFrame) -> DataFrame:
 def document_alignments(spark, data_dir: str, ranks_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
     """How two tokenisers agree on every document, and how usual its links are."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    summaries = saved(summarise_alignments(align_documents(docs, ranks_path, pieces_path), "doc_id"), "alignments")
+    summaries = saved(summarise_alignments(docs, "doc_id", ranks_path, pieces_path), "alignments")
     # Bounded by the vocabularies: see the top of this module.
     counts = link_counts(summaries).toPandas().sort_values("pair")
     pairs, n = counts["pair"].to_numpy(), counts["n"].to_numpy()
