@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -90,7 +91,14 @@ TAG = re.compile(
     re.DOTALL,
 )
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+# What hides an element: an attribute of that name, whatever the others say, or a style.
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
+HIDDEN_BY_VALUE = re.compile(r"aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+# Elements and names that may also surround an article: a page can stand in one form, and
+# a story can be filed under "privacy".
+WRAPPERS = frozenset(("form", "fieldset"))
+CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:post|story|article|entry|content|news|blog|text)(?=$|[\s_-])", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
 
 MAX_LINKED = 0.4      # share of linked characters above which a block is boilerplate
@@ -116,12 +124,21 @@ class Block:
     lifted: int = 0  # articles around the block that stand in, or bear, a furniture name
 
 
-def page_blocks(markup: str) -> list[Block]:
-    """The page's non-empty blocks in page order, white space folded."""
+def is_hidden(attributes: str) -> bool:
+    return bool(HIDDEN.search(QUOTED.sub("''", attributes)) or HIDDEN_BY_VALUE.search(attributes))
+
+
+def page_blocks(markup: str, lenient: bool = False) -> list[Block]:
+    """The page's non-empty blocks in page order, white space folded.
+
+    ``lenient`` lets forms, and names beside those of content, not mark page furniture.
+    """
     blocks: list[Block] = []
     stack: list[tuple] = []  # (tag, furniture, named, lifted, article, section)
     furniture, named, lifted, article = False, False, 0, False
     section, sections, links, current, at = 0, 0, 0, None, 0
+    opened: Counter = Counter()  # elements in the stack, by name
+    furnishing = FURNITURE - WRAPPERS if lenient else FURNITURE
 
     def text(upto: int) -> None:
         nonlocal current
@@ -151,9 +168,10 @@ def page_blocks(markup: str) -> list[Block]:
                 links = max(0, links - 1)
             if name in BLOCK:
                 current = None
-            if any(entry[0] == name for entry in stack):
+            if opened[name]:
                 while stack:
                     last = stack.pop()
+                    opened[last[0]] -= 1
                     if last[0] == name:
                         break
                 furniture, named, lifted, article, section = last[1:]
@@ -179,11 +197,12 @@ def page_blocks(markup: str) -> list[Block]:
             links = 0 if name != "a" else links
         if name in VOID:
             continue
-        if name in SELF_CLOSING:
+        if name in SELF_CLOSING and opened[name]:
             holders = SELF_CLOSING[name]
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
                     furniture, named, lifted, article, section = stack[depth][1:]
+                    opened.subtract(entry[0] for entry in stack[depth:])
                     del stack[depth:]
                     break
                 if stack[depth][0] in holders or (name == "p" and stack[depth][0] in BLOCK):
@@ -191,16 +210,17 @@ def page_blocks(markup: str) -> list[Block]:
         if name in BLOCK or name in FURNITURE or found[3]:
             attributes = found[3]
             stack.append((name, furniture, named, lifted, article, section))
+            opened[name] += 1
             names = " ".join("".join(m) for m in NAMING.findall(attributes)) if attributes else ""
             marks_article = name in ARTICLE or "articlebody" in attributes.lower()
             if (
-                name in FURNITURE
+                name in furnishing
                 or (name == "header" and not article)
-                or (attributes and HIDDEN.search(attributes))
+                or (attributes and is_hidden(attributes))
             ):
                 furniture = True
             if names and name not in ("html", "body") and FURNITURE_NAMES.search(names):
-                named = True
+                named = named or not (lenient and CONTENT_NAMES.search(names))
             if marks_article and named:
                 named, lifted = False, lifted + 1
             article = article or marks_article
@@ -280,15 +300,33 @@ def settle_by_neighbours(blocks: list[Block], labels: list[bool | None], marked:
     return [label if label is not None else near[1] for label, near in zip(labels, nearest)]
 
 
+def is_prose(block: Block) -> bool:
+    return extent(block.text) >= SHORT and block.linked <= MAX_LINKED * len(block.text)
+
+
+def kept_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of main text, by both passes."""
+    inside = [b for b in blocks if b.article and not b.furniture]
+    # A marked article without prose is a teaser if there is prose elsewhere.
+    marked = bool(inside) and (any(map(is_prose, inside)) or not any(is_prose(b) for b in blocks if not b.furniture))
+    listed = marked or in_listed_language(blocks)
+    labels = settle_by_neighbours(blocks, [judge_alone(b, marked, listed) for b in blocks], marked)
+    return [b for b, keep in zip(blocks, labels) if keep]
+
+
 def main_text(markup: str | None) -> str:
-    """The main text of one page, one line per block; empty for null or none."""
+    """The main text of one page, one line per block; empty for null or none.
+
+    If no prose is left, forms and doubtful names may have hidden it: the page is then read
+    once more without them.
+    """
     if not markup:
         return ""
-    blocks = page_blocks(markup)
-    marked = any(b.article and not b.furniture for b in blocks)
-    listed = marked or in_listed_language(blocks)
-    labels = settle_by_neighbours(blocks, [judge_alone(b, marked, listed) for b in blocks], marked)
-    return "\n".join(b.text for b, keep in zip(blocks, labels) if keep)
+    kept = kept_blocks(page_blocks(markup))
+    if not any(map(is_prose, kept)):
+        again = kept_blocks(page_blocks(markup, lenient=True))
+        kept = again if any(map(is_prose, again)) else kept
+    return "\n".join(b.text for b in kept)
 
 
 @F.pandas_udf(StringType())
