@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from rxaudit.config import DEFAULT_AS_OF
 from rxaudit.functions import as_date
-from rxaudit.plans import booking_state, history, identity, indicator, quality, reports, risk, weekly
+from rxaudit.operators.summary import count_matches
+from rxaudit.plans import (
+    accounting, booking_state, history, identity, indicator, late_marks, patient_summaries, quality, reports, risk,
+    weekly,
+)
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources import cells, raw_exports, register, workbooks
 from rxaudit.sources.manifest import unit_hierarchy as _unit_hierarchy
-from rxaudit.sources.storage import new_output, output_path, read_table_as, write_table
+from rxaudit.sources.storage import new_output, output_path, read_table_as, saved, write_table
 from rxaudit.sources.tables import Feeds
 
 DISPLAY_DDL = "as_of date, position int, division string, value string"
 BACKFILL_DDL = "as_of date, unit string, total long, compliant long, pct long"
+ACCOUNTING_DDL = "as_of date, feed string, outcome string, n_rows long"
 QUARANTINE_DDL = "source_file string, row_no long, reason string"
 BOOKING_EXPORT_DDL = (
     "source_file string, row_no long, branch string, cabinet string, patient_raw string, "
@@ -238,6 +243,45 @@ def monthly_rating_indicator(spark, data_dir) -> DataFrame:
     )
 
 
+def run_row_accounting(spark, data_dir, output: str | None = None) -> DataFrame:
+    """Every exported row of each run by what became of it, stored beside the run's compliance.
+
+    Writes ``unit_compliance`` and ``row_accounting`` under ``output``, both from the same
+    grouped rows, and returns the second read back.
+    """
+    path = output or new_output(spark, "row_accounting")
+    feeds = Feeds(spark, data_dir)
+    units = _unit_hierarchy(feeds.unit_manifest)
+    bookings = saved(accounting.booking_groups(feeds.bookings, feeds.cabinets), "booking-groups")
+    issued = accounting.prescription_groups(feeds.prescriptions, units)
+    flagged = saved(accounting.flag_groups(issued, bookings), "prescription-groups")
+    rates = count_matches(accounting.closed_groups(flagged), ["as_of", "unit"])
+    write_table(rates, f"{path}/unit_compliance")
+    write_table(accounting.row_accounting(bookings, flagged), f"{path}/row_accounting")
+    return read_table_as(spark, f"{path}/row_accounting", ACCOUNTING_DDL)
+
+
+def rate_after_late_marks(spark, data_dir) -> DataFrame:
+    """Unit compliance of every run with the visit marks known 0, 1, 7 and 28 days later."""
+    feeds = Feeds(spark, data_dir)
+    return late_marks.rate_after_late_marks(
+        feeds.bookings, _history(spark, data_dir, **LEAN).prescriptions, feeds.cabinets
+    )
+
+
+def distinct_patients_rolling(spark, data_dir, table: str | None = None) -> DataFrame:
+    """Estimated distinct patients of the four weeks up to each run, per unit, department and in all.
+
+    Merges the prescriptions into the stored daily summaries, then answers from those alone.
+    """
+    feeds = Feeds(spark, data_dir)
+    units = _unit_hierarchy(feeds.unit_manifest)
+    table = table or new_output(spark, "patient_summaries")
+    patient_summaries.merge_daily_summaries(feeds.prescriptions, units, table, uuid.uuid4().hex)
+    runs = feeds.prescriptions.select("export_date").distinct()
+    return patient_summaries.distinct_patients_rolling(patient_summaries.daily_summaries(spark, table), runs, units)
+
+
 def unbooked_history(spark, data_dir) -> DataFrame:
     """The unbooked-prescription worklist of every export run."""
     return history.unbooked_history(_history(spark, data_dir, **WITH_SNILS))

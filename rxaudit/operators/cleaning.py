@@ -75,11 +75,12 @@ def booking_rows(
     as_of=None,
     key_fn: KeyFn = booking_person_key,
     captions: Sequence[str] = SUMMARY_CAPTIONS,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Booking rows before keep-first: in-scope, caption-free, keyed, in period.
 
     Columns: as_of, patient_key, booking_date, branch, cabinet, appointment_ts,
-    status, source_file, row_no.
+    status, source_file, row_no, and the ``extra`` columns of the export.
     """
     rows = (
         of_cabinets(scope_runs(bookings, as_of), cabinets)
@@ -101,6 +102,7 @@ def booking_rows(
         "status",
         "source_file",
         "row_no",
+        *extra,
     )
 
 
@@ -120,6 +122,17 @@ def first_bookings(rows: DataFrame, payload: Sequence[str] = BOOKING_PAYLOAD) ->
     )
 
 
+def booking_role(status: Column, presets: Presets = Presets()) -> Column:
+    """``no_show``, ``valid`` or null (void) for the mark of a kept booking.
+
+    Reads the columns ``booking_date`` and ``as_of``: only a day before the run can be
+    a no-show.
+    """
+    no_show = (status == STATUS_NO_SHOW) & (F.col("booking_date") < F.col("as_of"))
+    void = status.isNull() | status.isin(*presets.void_statuses)
+    return F.when(no_show, F.lit("no_show")).when(~void, F.lit("valid"))
+
+
 def assign_booking_roles(first: DataFrame, presets: Presets = Presets()) -> DataFrame:
     """Split kept bookings into past no-shows and valid bookings.
 
@@ -128,9 +141,6 @@ def assign_booking_roles(first: DataFrame, presets: Presets = Presets()) -> Data
     is a planned visit and is relabelled so.
     """
     status = F.col("status")
-    no_show = (status == STATUS_NO_SHOW) & (F.col("booking_date") < F.col("as_of"))
-    void = status.isNull() | status.isin(*presets.void_statuses)
-    role = F.when(no_show, F.lit("no_show")).when(~void, F.lit("valid"))
     columns = [
         c
         for c in (
@@ -148,7 +158,7 @@ def assign_booking_roles(first: DataFrame, presets: Presets = Presets()) -> Data
         if c == "role" or c in first.columns
     ]
     return (
-        first.withColumn("role", role)
+        first.withColumn("role", booking_role(status, presets))
         .filter(F.col("role").isNotNull())
         .withColumn(
             "status",
