@@ -17,6 +17,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,7 +36,15 @@ BREAK = re.compile(
 TAG = re.compile(r"<[^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.IGNORECASE)
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+DECLARED = re.compile(rb"<(?:meta|\?xml)\b[^>]*?\b(?:charset|encoding)\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
+DECLARED_WITHIN = 1024  # bytes in which browsers look for a declared character set
+UNPACK_BYTES = 1 << 14  # packed bytes at a time; what comes before a broken piece is kept
+MARKS = ((b"\xef\xbb\xbf", "utf-8-sig"), (b"\xff\xfe", "utf-16"), (b"\xfe\xff", "utf-16"))
+HEAD_END = re.compile(rb"\r?\n\r?\n")
+CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\r\n]*\r?\n")
+MARKUP_TYPE = re.compile(r"html|xml", re.IGNORECASE)
+TEXT_TYPE = re.compile(r"text/|application/(?:json|javascript)", re.IGNORECASE)
 
 
 def digest(block: bytes) -> str:
@@ -43,11 +52,74 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def headers_of(head: bytes) -> tuple[str, dict[str, str]]:
-    """First line, and header fields by lower-case name; of repeated ones the last."""
-    first, *lines = head.decode("utf-8", "replace").split("\r\n")
-    fields = (line.partition(":") for line in lines if ":" in line)
-    return first, {name.strip().lower(): value.strip() for name, _, value in fields}
+def split_head(block: bytes) -> tuple[bytes, bytes]:
+    """Header lines and what follows the first empty line."""
+    end = HEAD_END.search(block)
+    return (block[: end.start()], block[end.end() :]) if end else (block, b"")
+
+
+def headers_of(head: bytes) -> tuple[str, dict[str, list[str]]]:
+    """First line, and all values of each header field by its lower-case name."""
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace"))
+    first, *lines = re.split(r"\r?\n", unfolded)
+    fields: dict[str, list[str]] = {}
+    for name, colon, value in (line.partition(":") for line in lines):
+        if colon:
+            fields.setdefault(name.strip().lower(), []).append(value.strip())
+    return first, fields
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """The body without its chunk sizes; as it is if it was stored without them."""
+    parts, at = [], 0
+    while (size := CHUNK.match(body, at)) and int(size[1], 16):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : at])
+    return b"".join(parts) if parts or size else body
+
+
+def inflated(body: bytes) -> bytes:
+    """Unpacked gzip or deflate data, up to where it breaks off; as it is if it is neither."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, at, member = [], 0, zlib.decompressobj(window)
+        try:
+            while at < len(body):
+                piece = body[at : at + UNPACK_BYTES]
+                parts.append(member.decompress(piece))
+                at += len(piece) - len(member.unused_data)
+                if member.eof:
+                    member = zlib.decompressobj(window)
+        except zlib.error:
+            pass
+        if parts:
+            return b"".join(parts)
+    return b"" if body.startswith(b"\x1f\x8b") else body
+
+
+def unpacked(payload: bytes, http: dict[str, list[str]]) -> bytes | None:
+    """The payload without transfer and content codings; null if one of them is unknown."""
+    listed = lambda name: [c.strip().lower() for c in ",".join(http.get(name, [])).split(",")]
+    for coding in reversed(listed("content-encoding") + listed("transfer-encoding")):
+        if coding == "chunked":
+            payload = joined_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
+
+def decoded(body: bytes, content_type: str) -> str:
+    """Text by its byte order mark, the header's character set, the declared one, or UTF-8."""
+    marked = next((name for mark, name in MARKS if body.startswith(mark)), None)
+    named, declared = CHARSET.search(content_type), DECLARED.search(body, 0, DECLARED_WITHIN)
+    for name in (marked, named and named[1], declared and declared[1].decode()):
+        try:
+            if name:
+                return body.decode(name, "replace")
+        except (LookupError, UnicodeError):
+            continue
+    return body.decode("utf-8", "replace")
 
 
 def visible_text(markup: str) -> str:
@@ -66,20 +138,22 @@ def warc_record(fields: dict[str, str | None], block: bytes) -> bytes:
 
 def derive(record: bytes | None) -> list[tuple]:
     """The metadata and conversion records of one response; none for other records."""
-    head, _, rest = (record or b"").partition(b"\r\n\r\n")
-    version, source = headers_of(head)
+    head, rest = split_head(record or b"")
+    version, fields = headers_of(head)
+    source = {name: values[-1] for name, values in fields.items()}
     source_id = source.get("warc-record-id")
     if not version.startswith("WARC/") or source.get("warc-type") != "response" or not source_id:
         return []
     size = source.get("content-length", "")
-    block = rest[: int(size)] if size.isdigit() else rest.removesuffix(b"\r\n\r\n")
-    http, _, payload = block.partition(b"\r\n\r\n")
+    block = rest[: int(size)] if re.fullmatch("[0-9]{1,15}", size) else rest.removesuffix(b"\r\n\r\n")
+    http, payload = split_head(block)
     status, http_fields = headers_of(http)
-    charset = CHARSET.search(http_fields.get("content-type", ""))
-    try:
-        markup = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        markup = payload.decode("utf-8", "replace")
+    content_type = http_fields.get("content-type", ["text/html"])[-1]
+    is_markup = MARKUP_TYPE.search(content_type) and not content_type.lower().startswith("image/")
+    is_text = is_markup or TEXT_TYPE.match(content_type)
+    body = unpacked(payload, http_fields) if is_text else None
+    text = decoded(body, content_type) if body is not None else ""
+    markup = text if is_markup else ""
     title = TITLE.search(markup)
     summary = {
         "status": status,
@@ -87,19 +161,20 @@ def derive(record: bytes | None) -> list[tuple]:
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "links": [html.unescape("".join(link)) for link in LINK.findall(markup)],
     }
+    outputs = [("metadata", "application/json", json.dumps(summary, ensure_ascii=False).encode())]
+    if body is not None:
+        plain = visible_text(markup) if is_markup else text
+        outputs.append(("conversion", "text/plain", plain.encode("utf-8", "replace")))
     source_digest = source.get("warc-block-digest") or digest(block)
     payload_digest = source.get("warc-payload-digest") or digest(payload)
     derived = []
-    for kind, content_type, body in (
-        ("metadata", "application/json", json.dumps(summary, ensure_ascii=False).encode()),
-        ("conversion", "text/plain", visible_text(markup).encode()),
-    ):
+    for kind, derived_type, body in outputs:
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source_id + kind)}>"
         fields = {
             "WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source_id,
             "WARC-Target-URI": source.get("warc-target-uri"), "WARC-Date": source.get("warc-date"),
             "WARC-Refers-To-Block-Digest": source_digest, "WARC-Refers-To-Payload-Digest": payload_digest,
-            "WARC-Block-Digest": digest(body), "Content-Type": content_type,
+            "WARC-Block-Digest": digest(body), "Content-Type": derived_type,
         }
         derived.append((record_id, kind, source_id, source.get("warc-target-uri"), source.get("warc-date"),
                         source_digest, payload_digest, warc_record(fields, body)))
@@ -107,7 +182,7 @@ def derive(record: bytes | None) -> list[tuple]:
 
 
 def build_derivatives(records: DataFrame, record: str = "record") -> DataFrame:
-    """Two derived records for every WARC response in column ``record``.
+    """The derived records of every WARC response in column ``record``: two, or one if it is no text.
 
     Records of other types, null and malformed ones give none; repeated responses
     give equal records again.  Other columns of ``records`` are not carried over.
