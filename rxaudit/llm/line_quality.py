@@ -66,31 +66,19 @@ def window_hashes(words: Column) -> Column:
     return F.when(F.size(words) >= 3, hashes)
 
 
-def place_bits(hashes: Column) -> Column:
-    """Bits that hold any window's place."""
-    return F.length(F.bin(F.size(hashes).cast("long")))
-
-
 def sorted_windows(hashes: Column) -> Column:
-    """Windows as sorted numbers: the hash in the high bits, the place in the low.
-
-    Equal windows come to lie side by side and still tell their places.
-    """
-    bits = place_bits(hashes)
-    code = lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))
-    return F.sort_array(F.transform(hashes, code))
+    """Windows with their places, sorted by hash, so that equal ones lie side by side."""
+    return F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
 
 
-def words_in_repeats(windows: Column, bits: Column) -> Column:
+def words_in_repeats(windows: Column) -> Column:
     """Words covered by windows that have an equal neighbour in ``windows``."""
-    group = lambda x: F.call_function("shiftright", x, bits)
-    place = lambda x: x - F.call_function("shiftleft", group(x), bits)
     twice = F.filter(
         windows,
-        lambda x, j: group(x).eqNullSafe(group(F.get(windows, j - 1)))
-        | group(x).eqNullSafe(group(F.get(windows, j + 1))),
+        lambda x, j: x["hash"].eqNullSafe(F.get(windows, j - 1)["hash"])
+        | x["hash"].eqNullSafe(F.get(windows, j + 1)["hash"]),
     )
-    spread = F.transform(twice, lambda x: F.array(place(x), place(x) + 1, place(x) + 2))
+    spread = F.transform(twice, lambda x: F.array(x["place"], x["place"] + 1, x["place"] + 2))
     return F.size(F.array_distinct(F.flatten(spread)))
 
 
@@ -114,9 +102,7 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
                                       sorted_windows(F.col("hashes"))))
     )
     n_words, size = F.size("words"), F.length("text")
-    repeats = F.when(
-        F.col("windows").isNotNull(), words_in_repeats(F.col("windows"), place_bits(F.col("windows")))
-    ).otherwise(0)
+    repeats = F.when(F.col("windows").isNotNull(), words_in_repeats(F.col("windows"))).otherwise(0)
     figures = rows.select(
         "row",
         n_words.cast("long").alias("n_words"),
