@@ -32,16 +32,27 @@ def read_keyed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, part int").parquet(path).select(*empty.columns)
 
 
-def merge_into(rows: DataFrame, path: str, keys: Sequence[str], combine: Combine, merge_id: object, parts: int = PARTS) -> None:
+def merge_into(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    combine: Combine,
+    merge_id: object,
+    parts: int = PARTS,
+    apart: str | None = None,
+) -> None:
     """Merge ``rows`` into the table at ``path``.
 
     ``combine`` turns rows of equal keys, old and new ones alike, into one row of the same
     columns.  ``merge_id`` names this merge, for instance by a stream's batch id; ``parts``
-    must stay the same for a table.
+    must stay the same for a table.  ``apart`` names a date among the keys whose days get
+    ``parts`` parts each, so that a merge leaves all other days alone.
     """
     spark = rows.sparkSession
     staged = f"{path.rstrip('/')}_merges/{merge_id}"
     part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    if apart:
+        part = F.unix_date(apart) * parts + part
     if not exists(spark, f"{staged}/_SUCCESS"):
         incoming = combine(rows).withColumn("part", part).persist()
         if exists(spark, path):

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 BOOKINGS_DDL = (
@@ -44,8 +45,8 @@ def run_until_caught_up(
     checkpoint: str,
     output_mode: str = "append",
     name: str | None = None,
-) -> None:
-    """Process everything that has arrived, in micro-batches, then stop.
+) -> StreamingQuery:
+    """Process everything that has arrived, in micro-batches, then stop; return the ended query.
 
     ``availableNow`` keeps the incremental semantics (and the checkpoint), so
     the same job can run on a schedule or, with another trigger, continuously.
@@ -58,7 +59,9 @@ def run_until_caught_up(
     )
     if name:
         writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    query = writer.start()
+    query.awaitTermination()
+    return query
 
 
 def read_or_none(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:

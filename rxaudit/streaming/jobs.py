@@ -4,6 +4,8 @@
   re-delivered or replayed.
 * Current-state jobs merge each batch into a stored table, of which only the
   touched parts are rewritten; the streaming query itself keeps no state.
+* Cleaned bookings keep the first row per patient and day as streaming state,
+  which a watermark on the run date drops once later runs arrive.
 * Per-run jobs land both feeds and recompute only the export runs touched by
   a micro-batch, replacing those runs' partitions of the result, which both
   adds new rows and withdraws rows a later file cleared.
@@ -13,12 +15,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from rxaudit.operators.cleaning import BOOKING_PAYLOAD, assign_booking_roles, booking_rows, keep_first
 from rxaudit.plans import reports
 from rxaudit.plans.booking_state import merge_bookings, stored_bookings, stored_daily_no_shows
 from rxaudit.plans.run import Reconciliation
 from rxaudit.sources.keyed_table import merge_into, read_keyed
 from rxaudit.sources.manifest import tag_units, unit_hierarchy
+from rxaudit.sources.storage import saved
 from rxaudit.sources.tables import Frames
 from rxaudit.streaming.files import (
     BOOKINGS_DDL,
@@ -153,6 +158,58 @@ def export_file_monitor(
     )
 
 
+# ---------------------------------------------------------------- cleaned bookings
+
+PATIENT_DAY = ["as_of", "patient_key", "booking_date"]
+FIRST_BOOKING_DDL = (
+    "as_of date, patient_key string, booking_date date, first struct<source_file: string, row_no: bigint, "
+    "branch: string, cabinet: string, appointment_ts: timestamp_ntz, status: string>"
+)
+
+
+def first_booking_changes(stream: DataFrame, cabinets: DataFrame, open_for: str = "12 hours") -> DataFrame:
+    """The first booking row per run, patient and day, as it stands after each micro-batch.
+
+    A run is finished, and its state dropped, once a run has arrived whose date is more than
+    ``open_for`` later.  Files of finished runs are ignored.
+    """
+    timed = stream.withColumn("run_time", F.col("export_date").cast("timestamp")).withWatermark("run_time", open_for)
+    rows = booking_rows(timed, cabinets, extra=("run_time",))
+    kept = keep_first(rows, ["run_time", *PATIENT_DAY], ["source_file", "row_no"], BOOKING_PAYLOAD)
+    return kept.select(*PATIENT_DAY, F.struct("source_file", "row_no", *BOOKING_PAYLOAD).alias("first"))
+
+
+def merge_cleaned_bookings(
+    spark: SparkSession,
+    arrivals: str,
+    cabinets: DataFrame,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    parts: int = 8,
+) -> StreamingQuery:
+    """Bring the stored table of first bookings up to date with the files that have arrived.
+
+    Each run has ``parts`` parts in the table, which must stay the same; small runs need one.
+    """
+    changes = first_booking_changes(file_stream(spark, arrivals, BOOKINGS_DDL, max_files), cabinets)
+    earliest = lambda rows: rows.groupBy(*PATIENT_DAY).agg(F.min("first").alias("first"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: the batch must run once, and only once, for its state to move on.
+        merge_into(saved(batch, "first-bookings"), table, PATIENT_DAY, earliest, batch_id, parts, apart="as_of")
+
+    return run_until_caught_up(changes, on_batch, checkpoint, output_mode="update")
+
+
+def cleaned_bookings(spark: SparkSession, table: str) -> DataFrame:
+    """One row per run, patient and day with its role, from the stored first bookings.
+
+    First rows with a void mark stay in the table, where they hide later rows of that day.
+    """
+    return assign_booking_roles(read_keyed(spark, table, FIRST_BOOKING_DDL).select(*PATIENT_DAY, "first.*"))
+
+
 # ---------------------------------------------------------------- per-run results
 
 
