@@ -218,10 +218,9 @@ def _listed(spans: str) -> Column:
 def document_spans(spark, data_dir: str) -> DataFrame:
     """Counts of exact spans per kind, their digest, and all spans of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    counts = [
-        F.size(F.filter("exact", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+    # Spark passes a function of two parameters the place in the array as the second.
+    of_kind = lambda k: F.filter("exact", lambda s: s["kind"] == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return personal_spans(docs).select(
         "doc_id", *counts, F.sha2(_listed("exact").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans")
     )

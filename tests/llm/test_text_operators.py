@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import re
 
 import pytest
@@ -169,6 +170,17 @@ def test_exact_spans_match_plain_patterns(text):
     assert personal_data.exact_spans(text) == _plain_spans(text)
 
 
+def test_documents_count_each_kind_apart(spark, scratch):
+    texts = [(1, "a@b.example, c@d.example and 10.0.0.1"), (2, "+1 555 010 1000 or 4111 1111 1111 1111"), (3, None), (4, "10.0.0.1")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in personal_data.document_spans(spark, scratch).collect()}
+    counts = {i: tuple(r[f"n_{kind}"] for kind in personal_data.KINDS) for i, r in found.items()}
+    assert counts == {1: (2, 1, 0, 0), 2: (0, 0, 1, 1), 3: (0, 0, 0, 0), 4: (0, 1, 0, 0)}
+    for i, text in texts:
+        listed = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in _plain_spans(text or ""))
+        assert found[i]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_contexts_reveal_identifiers_without_exact_shape(spark, odd):
     seeds = [(i, f"Please call me at +1 555 010 {1000 + i} today.") for i in range(8)]
     hidden = [(100, "Please call me at 555 010 7777 today."), (101, "It sold 555 010 7777 units.")]
