@@ -6,6 +6,7 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from rxaudit import jobs
@@ -171,6 +172,18 @@ def test_no_show_model_quality(spark, sf001):
     assert abs(mean_p - share) <= 0.03
 
 
+def test_weighted_no_show_model_equals_the_model_of_all_rows(spark):
+    from rxaudit.plans import risk
+
+    # Made-up bookings: three cabinets, of which the last sees most no-shows.
+    rows = [(str(i % 3), "b", str(i % 5), str(9 + i % 2), "false", float(i * i % 7 < i % 3 * 2)) for i in range(300)]
+    train = spark.createDataFrame(rows, [*risk.CATEGORICAL, "label"])
+    by_row = risk.no_show_model().fit(train.withColumn("n", F.lit(1.0)))
+    weighted = risk.fit_no_show_model(train)
+    scores = lambda model: [r.probability[1] for r in model.transform(train.withColumn("n", F.lit(1.0))).collect()]
+    assert scores(weighted) == pytest.approx(scores(by_row), abs=1e-4)
+
+
 def test_merging_batches_gives_the_state_of_all_rows(spark, sf0001):
     from rxaudit.plans.booking_state import current_bookings, merge_states
 
