@@ -7,6 +7,8 @@ period, in one job instead of one job per run.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,20 +145,20 @@ def misspelt_patient_matches(rec: Reconciliation) -> DataFrame:
     """
     normal = lambda key: forgiving_name(F.col(key))
     # Both sides are stored: their names are compared first, then their runs counted.
+    # The bookings also tell which prescriptions are unbooked.
+    valid = saved(valid_bookings(rec.bookings).select("as_of", "booking_date", "patient_key", "role"), "booked-names")
+    booked = valid.select(
+        "as_of", F.col("booking_date").alias("issue_date"), F.col("patient_key").alias("booking_key"),
+        normal("patient_key").alias("booked_as"),
+    )
     lost = saved(
-        reports.closed_prescriptions(rec)
+        reports.closed_prescriptions(replace(rec, bookings=valid))
         .filter(~F.col("compliant"))
         .select("as_of", "issue_date", F.col("patient_key").alias("prescription_key"))
         .distinct()
         .withColumn("prescribed_as", normal("prescription_key")),
         "unbooked-names",
     )
-    booked = saved(
-        valid_bookings(rec.bookings)
-        .select("as_of", F.col("booking_date").alias("issue_date"), F.col("patient_key").alias("booking_key"))
-        .withColumn("booked_as", normal("booking_key")),
-        "booked-names",
-    )
     names = close_names(lost, booked, ["issue_date"], "prescribed_as", "booked_as")
     return (
         lost.join(names, ["issue_date", "prescribed_as"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,15 @@ def test_pairs_match_brute_force(spark):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+def test_spellings_travel_as_numbers(spark):
+    left, right = (spark.createDataFrame([(1, "анна")], f"day int, {side}_name string") for side in "ab")
+    pairs = close_names(left, right, ["day"], "a_name", "b_name")
+    plan = pairs._jdf.queryExecution().analyzed()
+    exploded = [line for line in plan.toString().splitlines() if "Generate" in line]
+    # A long column ends in L; a text column would carry every name once per letter.
+    assert len(exploded) == 2 and all(re.search(r"spelling#\d+L\b", line) for line in exploded)
+
+
 def test_misspelt_matches_of_all_runs(spark, sf001):
     normal = lambda key: " ".join(key.upper().replace("Ё", "Е").split())
     want = {}
