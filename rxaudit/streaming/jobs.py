@@ -239,12 +239,14 @@ def _per_run_sink(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # The batch is read again for each use and not cached: its files are compressed, and
+        # one task would read its whole part of them unpacked.
         land_b(batch.filter(F.col("feed") == "bookings").select(*booking_cols), batch_id)
         land_p(batch.filter(F.col("feed") == "prescriptions").select(*PRESCRIPTION_COLUMNS), batch_id)
-        runs = batch.select(F.col("export_date").alias("as_of")).distinct()
         # A batch touches a few runs; as literals they prune the landing partitions.
-        touched = F.col("export_date").isin([row["as_of"] for row in runs.collect()])
+        dates = [row["export_date"] for row in batch.select("export_date").distinct().collect()]
+        runs = spark.createDataFrame([(date,) for date in dates], "as_of date")
+        touched = F.col("export_date").isin(dates)
         feeds = Frames(
             bookings=read_landed(spark, bookings_landing, BOOKINGS_DDL).filter(touched),
             prescriptions=read_landed(spark, prescriptions_landing, PRESCRIPTIONS_DDL).filter(touched),
@@ -265,7 +267,6 @@ def _per_run_sink(
             .partitionBy("as_of")
             .parquet(out)
         )
-        batch.unpersist()
 
     return on_batch
 
