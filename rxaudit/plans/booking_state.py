@@ -116,6 +116,21 @@ def merge_bookings(bookings: DataFrame, table: str, merge_id: object) -> None:
     merge_into(rows, table, BOOKING_ID, _one_per_booking, merge_id)
 
 
+def merge_states(current: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The current state ``current`` with export rows merged in, without a stored table.
+
+    ``current`` has the columns of :func:`current_bookings`, ``n_exports`` aside, and
+    ``source_files``.  Rows may be merged in any order and any number of times.
+    """
+    latest = F.struct("exported_at", "source_file", "row_no", "status").alias("latest")
+    known = current.select(*BOOKING_ID, latest, "source_files")
+    arrived = identified_bookings(bookings).select(*BOOKING_ID, latest, F.array("source_file").alias("source_files"))
+    return _one_per_booking(known.unionByName(arrived)).select(
+        *BOOKING_ID, "latest.status", "latest.source_file", "latest.row_no", "latest.exported_at",
+        F.size("source_files").cast("long").alias("n_exports"), "source_files",
+    )
+
+
 def _one_per_booking(rows: DataFrame) -> DataFrame:
     # A booking is in the few files whose period holds it, and in corrections.
     files = F.array_sort(F.array_distinct(F.flatten(F.collect_set("source_files"))))
