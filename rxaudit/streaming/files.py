@@ -72,6 +72,16 @@ def read_or_none(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
         return None
 
 
+ROWS_A_TASK = 500_000
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """``n`` rows dealt out by their keys, in as many parts as keep each one small."""
+    parts = n // ROWS_A_TASK + 1
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys) if parts > usual else rows.repartition(*keys)
+
+
 def append_once(
     path: str,
     keys: Sequence[str],
@@ -89,7 +99,8 @@ def append_once(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = prepare(batch) if prepare else batch
-        rows = rows.dropDuplicates(list(keys))
+        # Parquet files know their row counts, so counting a batch reads no rows.
+        rows = dealt_by(rows, keys, batch.count()).dropDuplicates(list(keys))
         landed = read_or_none(spark, path, ddl + ", batch_id long")
         if landed is not None:
             # A batch holds a few runs; as literals they prune the partitions.

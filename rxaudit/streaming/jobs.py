@@ -229,8 +229,12 @@ def _per_run_sink(
     manifest: DataFrame,
     report,
     columns: list[str],
+    prescription_payload: tuple[str, ...] = (),
 ):
-    """foreachBatch: land both feeds, recompute the touched runs, replace them."""
+    """foreachBatch: land both feeds, recompute the touched runs, replace them.
+
+    Besides the unit, the report reads only ``prescription_payload`` of what a cleaned row can carry.
+    """
     bookings_landing = f"{landing_root}/bookings"
     prescriptions_landing = f"{landing_root}/prescriptions"
     land_b = append_once(bookings_landing, ROW_KEY, BOOKINGS_DDL)
@@ -253,7 +257,10 @@ def _per_run_sink(
             cabinets=cabinets,
             unit_manifest=manifest,
         )
-        result = report(Reconciliation.build(spark, feeds, None)).select(*columns)
+        cleaned = Reconciliation.build(
+            spark, feeds, None, booking_payload=(), prescription_payload=prescription_payload
+        )
+        result = report(cleaned).select(*columns)
         # One marker row per touched run, so a run whose result became empty
         # still has its partition replaced.
         markers = runs.select(
@@ -314,6 +321,7 @@ def unbooked_alerts(
     sink = _per_run_sink(
         f"{work}/landing", out, cabinets, manifest, reports.unbooked_prescriptions,
         ["as_of", "department", "unit", "issue_date", "snils", "patient_key"],
+        prescription_payload=("snils",),
     )
     run_until_caught_up(stream, sink, checkpoint)
     return _read_per_run(spark, out, ALERTS_DDL)
