@@ -44,6 +44,8 @@ SAMPLE_ROWS = 20_000   # documents in which popular anchors are looked for
 POPULAR = 0.02         # share of them that makes an anchor popular; one task compares what fewer have
 LEAST_POPULAR = 50     # documents that have a popular anchor at least
 SLICE_BYTES = 2_000_000
+PIECES_AT_ONCE = 2_000  # few enough for a processor's cache
+WINDOW_STEP = 9        # bytes between the windows that tell which pieces have to be compared
 SEPARATOR = 0xFF       # no byte of UTF-8
 NO_KEY = (1 << 63) - 1  # rows without a key come after all others
 UNKNOWN, REPEATED, OPEN = 0, 1, 2
@@ -344,6 +346,29 @@ def cut_pieces(texts: DataFrame, popular: np.ndarray) -> DataFrame:
     return texts.select("row", "doc", "text", "places").mapInArrow(cut, PIECE)
 
 
+def may_share(pieces: list[bytes], anchor: np.ndarray) -> np.ndarray:
+    """False for pieces that cannot share a whole string with another piece of their anchor.
+
+    A shared string holds the anchor, and so one of a few shorter windows at fixed distances
+    from it.  Pieces are ruled out if none of their windows stands in another piece.
+    """
+    data = np.frombuffer(b"".join([*pieces, bytes(LEAST_BYTES)]), dtype=np.uint8)
+    stops = np.cumsum([len(p) for p in pieces])
+    words, sizes = _words(data), np.diff(stops, prepend=0)
+    own = _hash(iter((words[:-8], words[8:])))[: stops[-1]]
+    place = np.flatnonzero(own == np.repeat(anchor.view(np.uint64), sizes))
+    piece = np.searchsorted(stops, place, side="right")
+    # Where an anchor occurs again, or is none of this length, nothing is ruled out.
+    able = np.bincount(piece, minlength=len(pieces)) != 1
+    size = LEAST_BYTES + 1 - WINDOW_STEP
+    for before in range(0, ANCHORS, WINDOW_STEP):
+        start = place - before
+        whole = (start >= (stops - sizes)[piece]) & (start + size <= stops[piece])
+        _, window, n = np.unique(_hash_at(data, start[whole], size), return_inverse=True, return_counts=True)
+        able[piece[whole][n[window] > 1]] = True
+    return able
+
+
 def _repeats_in(part: pa.Table) -> pa.RecordBatch:
     """(row, start, stop) of what smaller documents have too, in whole groups of one anchor."""
     anchor, row, doc, start, stop = (part.column(i).to_numpy() for i in range(5))
@@ -358,6 +383,9 @@ def _repeats_in(part: pa.Table) -> pa.RecordBatch:
     anchor_of[codes] = anchor[open_]
     _, group, size = np.unique(anchor_of, return_inverse=True, return_counts=True)
     partnered = np.flatnonzero(size[group] > 1)
+    if len(partnered):
+        able = may_share(distinct.take(pa.array(partnered)).to_pylist(), anchor_of[partnered])
+        partnered = partnered[able]
     if len(partnered):
         owners = least[partnered]
         begins, found = least_owners(distinct.take(pa.array(partnered)).to_pylist(), owners)
@@ -391,7 +419,7 @@ def _repeats_in(part: pa.Table) -> pa.RecordBatch:
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Work on sorted pieces, one batch at a time and never less than all of one anchor."""
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (whole.slice(i, PIECES_AT_ONCE) for whole in batches for i in range(0, len(whole), PIECES_AT_ONCE)):
         values = batch.column(0).to_numpy()
         change = np.flatnonzero(values[1:] != values[:-1])
         if waiting and waiting[-1].column(0)[-1].as_py() != values[0]:

@@ -87,3 +87,19 @@ def test_equal_strings_share_an_anchor():
         inside = (place >= before) & (place + rp.ANCHOR_BYTES <= before + rp.LEAST_BYTES)
         hashes.append(set(value[inside].tolist()))
     assert set.intersection(*hashes)
+
+
+def test_only_pieces_that_may_share_a_string_are_compared():
+    rng = random.Random(3)
+    side = rp.LEAST_BYTES - rp.ANCHOR_BYTES
+    filler = lambda letters, n: "".join(rng.choices(letters, k=n)).encode()
+    anchor = filler("abcdefgh", rp.ANCHOR_BYTES)
+    value = rp._hash_at(np.frombuffer(anchor + bytes(8), dtype=np.uint8), np.array([0]), rp.ANCHOR_BYTES)[0]
+    alone = [filler(letters, side) + anchor + filler(letters, side) for letters in ("ijkl", "mnop")]
+    assert not rp.may_share(alone, np.full(2, value)).any()
+    for shared in range(side + 1):  # bytes before the anchor in a string that both pieces have
+        left, right = filler("qrst", shared), filler("qrst", side - shared)
+        pair = [filler(x, side - shared) + left + anchor + right + filler(x, shared) for x in ("ijkl", "mnop")]
+        assert rp.may_share([*alone, *pair], np.full(4, value)).tolist() == [False, False, True, True]
+    twice = [piece + anchor for piece in alone]
+    assert rp.may_share(twice, np.full(2, value)).all()
